@@ -1,0 +1,37 @@
+"""Bounded reads of small side tables into the driver.
+
+Fixed reference tables (stop words, a lemma lexicon, country aliases) are
+turned into literal expressions so that lookups run inside the scan stage
+with no join.  The read is bounded: a table larger than ``max_rows`` raises,
+so a side table that has grown is never pulled whole into the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+class SideTableTooLarge(ValueError):
+    pass
+
+
+def collect_bounded(df: DataFrame, max_rows: int = 100_000) -> list:
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise SideTableTooLarge(f"side table has more than {max_rows} rows")
+    return rows
+
+
+def word_list(df: DataFrame, col: str = "word", max_rows: int = 100_000) -> list[str]:
+    """Distinct non-null values of one column, sorted."""
+    rows = collect_bounded(df.select(col).where(df[col].isNotNull()).distinct(), max_rows)
+    return sorted(r[0] for r in rows)
+
+
+def word_map(df: DataFrame, key: str, value: str, max_rows: int = 100_000) -> dict[str, str]:
+    """A key -> value dict of a side table whose keys are unique."""
+    rows = collect_bounded(df.select(key, value).where(df[key].isNotNull()), max_rows)
+    out: dict[str, str] = {}
+    for k, v in sorted(rows, key=lambda r: (r[0], r[1] is None, r[1])):
+        out.setdefault(k, v)
+    return out

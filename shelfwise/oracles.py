@@ -1,0 +1,24 @@
+"""Reference SQL (DuckDB dialect) stating the results of some jobs.
+
+Each constant is a query over views named as the raw tables; tests compare
+the Spark job with it. The SQL lives in ``sql/`` files named for the job.
+"""
+
+from __future__ import annotations
+
+import os
+
+_SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def _load() -> dict[str, str]:
+    out = {}
+    if os.path.isdir(_SQL_DIR):
+        for name in sorted(os.listdir(_SQL_DIR)):
+            if name.endswith(".sql"):
+                with open(os.path.join(_SQL_DIR, name), encoding="utf-8") as f:
+                    out[name[:-4]] = f.read()
+    return out
+
+
+ORACLES = _load()

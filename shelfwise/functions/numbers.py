@@ -53,44 +53,47 @@ def spell_integer(value: int) -> str:
     return " ".join(texts[:-1]) + joiner + texts[-1]
 
 
-_GROUP_WORDS = [words_below_thousand(n) for n in range(1000)]
+def _group_words(g: Column) -> Column:
+    """Words for 0 < g < 1000 from the ones and tens lists."""
+    ones = F.array(*[F.lit(w) for w in ONES])
+    tens = F.array(*[F.lit(w) for w in TENS])
+    h = F.floor(g / 100).cast("int")
+    r = g % 100
+    rest = F.when(r < 20, F.element_at(ones, r + 1)).otherwise(
+        F.concat_ws(" ", F.element_at(tens, F.floor(r / 10).cast("int") - 1),
+                    F.when(r % 10 > 0, F.element_at(ones, r % 10 + 1))))
+    return F.concat_ws(" ",
+                       F.when(h > 0, F.concat(F.element_at(ones, h + 1), F.lit(" hundred"))),
+                       F.when((h > 0) & (r > 0), F.lit("and")),
+                       F.when(r > 0, rest))
 
 
 def spell_digits(token: Column) -> Column:
     """Words for a token made only of ASCII digits (leading zeros ignored).
 
-    Built without lambda functions: each of the fixed number of three-digit
-    groups is its own expression, and absent groups are dropped with
-    ``array_compact``. Tokens longer than the largest scale word allows are
-    returned unchanged.
+    Built without lambda functions and with each part referenced once: the
+    digits are left-padded to a fixed width, each three-digit group is its
+    own expression, and absent groups are dropped with ``array_compact``.
+    Tokens longer than the largest scale word allows are returned unchanged.
     """
-    words = F.array(*[F.lit(w) for w in _GROUP_WORDS])
     s = F.regexp_replace(token, "^0+", "")
-    n = F.length(s)
+    padded = F.lpad(s, MAX_DIGITS, "0")
+    n_groups = len(SCALES) + 1
 
     def group(g: int) -> Column:
-        # The g-th group of three digits counted from the right, as an int.
-        end = n - 3 * g
-        start = F.greatest(end - 2, F.lit(1))
-        return F.when(end > 0, F.substr(s, start, end - start + 1).cast("int")).otherwise(F.lit(0))
-
-    def part(g: int) -> Column:
-        value = group(g)
-        text = F.element_at(words, value + 1)
-        if g:
-            text = F.concat(text, F.lit(" " + SCALES[g - 1]))
-        return F.when(value > 0, text)
+        # The g-th group of three digits counted from the right.
+        return F.substring(padded, MAX_DIGITS - 3 * g - 2, 3).cast("int")
 
-    n_groups = len(SCALES) + 1
-    higher = F.array_join(F.array_compact(F.array(*[part(g) for g in range(n_groups - 1, 0, -1)])), " ")
+    parts = []
+    for g in range(n_groups - 1, 0, -1):
+        parts.append(F.when(group(g) > 0, F.concat(_group_words(group(g)), F.lit(" " + SCALES[g - 1]))))
     units = group(0)
-    units_text = F.element_at(words, units + 1)
-    body = (F.when(higher == "", units_text)
-             .when(units == 0, higher)
-             .when(units < 100, F.concat(higher, F.lit(" and "), units_text))
-             .otherwise(F.concat(higher, F.lit(" "), units_text)))
+    # "and" joins a final part below one hundred to a larger number.
+    units_text = F.when(units > 0, F.concat(F.when((F.length(s) > 3) & (units < 100), F.lit("and ")).otherwise(F.lit("")),
+                                            _group_words(units)))
+    body = F.array_join(F.array_compact(F.array(*parts, units_text)), " ")
     return (F.when(s == "", F.lit("zero"))
-             .when(n > MAX_DIGITS, token)
+             .when(F.length(s) > MAX_DIGITS, token)
              .otherwise(body))
 
 

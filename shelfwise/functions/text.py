@@ -91,4 +91,4 @@ def map_tokens(arr: Column, mapping: dict[str, str]) -> Column:
 
 
 def empty_to_null(col: Column) -> Column:
-    return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
+    return F.nullif(col, F.lit(""))

@@ -116,12 +116,14 @@ def clean_books(src: Sources, hi: int = 2024, stopwords: list[str] | None = None
     title, _ = enrich.filled_title(F.col("title"))
     df = df.withColumns({
         "author": names.author_key(author),
-        "title": tx.empty_to_null(titles.normalize_title(title, stopwords, lexicon)),
+        "title": title,
         "publisher": tx.empty_to_null(names.normalize_publisher(enrich.filled_publisher(F.col("publisher")),
                                                                 stopwords)),
     })
     df = enrich.drop_reply(df).drop("_patched")
     df = names.canonicalize_publishers(df, "publisher", "cohort", "isbn")
+    # Titles last: the stemmer runs once per row, after the publisher self-join.
+    df = df.withColumn("title", tx.empty_to_null(titles.normalize_title(F.col("title"), stopwords, lexicon)))
     return df.select("isbn", "title", "author", "year", "year_status", "publisher", "cohort")
 
 

@@ -77,7 +77,8 @@ def extract_age(df: DataFrame, col: str = "age", lo: int = 13, hi: int = 100,
 
 
 def impute_hot_deck(df: DataFrame, col: str, seed: int, group_cols: list[str],
-                    key_cols: list[str], flag: str | None = "imputed") -> DataFrame:
+                    key_cols: list[str], flag: str | None = "imputed",
+                    bucket_width: int = 1024) -> DataFrame:
     """Fill NULLs of ``col`` with seeded draws, with replacement, from the
     observed values of the same group, each observed row equally likely.
 
@@ -85,6 +86,11 @@ def impute_hot_deck(df: DataFrame, col: str, seed: int, group_cols: list[str],
     cumulative ranges; a missing row draws an index in [0, n_observed) from a
     hash of the seed and its key columns and takes the value whose range
     holds it.  Only the per-value counts are shuffled, not the observed rows.
+
+    The range lookup is an equi-join on (group, bucket of ``bucket_width``
+    indexes): each range is listed under every bucket it overlaps, so the
+    missing rows of one group spread over n_observed / bucket_width join
+    keys instead of meeting on the group alone.
     """
     counts = (df.where(F.col(col).isNotNull())
                 .groupBy(*group_cols, F.col(col).alias("_value")).count())
@@ -97,11 +103,15 @@ def impute_hot_deck(df: DataFrame, col: str, seed: int, group_cols: list[str],
 
     missing = df.where(F.col(col).isNull())
     observed = df.where(F.col(col).isNotNull())
+    width = F.lit(int(bucket_width))
     drawn = (missing.join(totals, group_cols, "left")
-             .withColumn("_idx", seeded_index(seed, F.col("_n"), *[F.col(c) for c in key_cols])))
-    r = ranges.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols], "_value", "_lo", "_hi")
+             .withColumn("_idx", seeded_index(seed, F.col("_n"), *[F.col(c) for c in key_cols]))
+             .withColumn("_bucket", F.floor(F.col("_idx") / width)))
+    r = ranges.select(*[F.col(c).alias(f"_r_{c}") for c in group_cols], "_value", "_lo", "_hi",
+                      F.explode(F.sequence(F.floor(F.col("_lo") / width),
+                                           F.floor((F.col("_hi") - 1) / width))).alias("_r_bucket"))
     cond = [drawn[c].eqNullSafe(r[f"_r_{c}"]) for c in group_cols]
-    cond += [drawn["_idx"] >= r["_lo"], drawn["_idx"] < r["_hi"]]
+    cond += [drawn["_bucket"] == r["_r_bucket"], drawn["_idx"] >= r["_lo"], drawn["_idx"] < r["_hi"]]
     filled = (drawn.join(r, cond, "left")
               .withColumn(col, F.col("_value").cast(df.schema[col].dataType))
               .select(*df.columns))

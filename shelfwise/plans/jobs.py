@@ -481,7 +481,7 @@ def catalog_response_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     replies = tables.read_table(spark, tables_dir, "catalog_responses")
     table = os.path.join(new_run_dir(spark, "catalog-table"), "catalog")
     ts = F.unix_micros(F.col("fetched_at"))
-    median = replies.select(ts.alias("t")).approxQuantile("t", [0.5], 0.0)
+    median = replies.select(ts.alias("t")).approxQuantile("t", [0.5], 0.01)
     cut = median[0] if median else 0
     early, late = replies.where(ts <= F.lit(cut)), replies.where(ts > F.lit(cut))
     for batch in (early, late, late):

@@ -1,19 +1,24 @@
 """A keyed table of the latest catalog reply per ISBN, merged batch by batch.
 
-The table is a sequence of parquet snapshots ``v=<n>`` below one folder.
-Merging a batch of raw replies writes snapshot n+1 from snapshot n:
-
-* each reply is flattened and fingerprinted by its content;
-* per ISBN the batch's winner is the greatest reply by (fetched_at,
-  status, content) and its fingerprints are gathered;
-* the batch is joined to the snapshot on isbn; the winner is the greater
-  of the two and the fingerprint sets are united.
-
-Winner selection (a maximum) and set union are associative, commutative and
-idempotent, so applying the same replies twice, or in any batch split, gives
-the same table. ``n_replies`` is the number of distinct replies seen.
-Fingerprints are kept per ISBN, so the state per key grows with the number
-of distinct replies for that ISBN, not with the table.
+The table folder holds two parts, both versioned by the batch that wrote
+them:
+
+* ``latest/v=<n>``: one row per ISBN with the winning reply after batch n,
+  written from ``latest/v=<n-1>`` and the batch;
+* ``seen/v=<n>``: the (isbn, fingerprint) pairs of replies first seen in
+  batch n, appended.
+
+Merging a batch flattens and fingerprints its replies, keeps per ISBN the
+greatest reply by (fetched_at, status, fingerprint), compares it with the
+stored winner, and appends the fingerprints not yet seen. Taking a maximum
+and adding to a set of fingerprints are idempotent and do not depend on
+order, so applying the same replies twice, or in another batch split, gives
+the same table. ``n_replies`` counts the distinct replies seen for an ISBN;
+it is an aggregate over the seen pairs, so no per-ISBN list is ever built.
+
+A batch is committed when ``latest/v=<n>`` has its ``_SUCCESS`` marker, and
+readers use only committed versions; a batch that failed half-way is simply
+written again under the same number.
 """
 
 from __future__ import annotations
@@ -30,50 +35,65 @@ OUTPUT_COLS = ["isbn", "status", "fetched_at", "parse_ok", "date_published", "ti
                "publisher", "first_author", "n_replies"]
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def _versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Committed versions: folders latest/v=<n> with a _SUCCESS marker."""
+    fs, p = _fs(spark, os.path.join(table_path, "latest"))
     if not fs.exists(p):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and
-                  fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(table_path, n, "_SUCCESS"))))
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
+                os.path.join(table_path, "latest", name, "_SUCCESS"))):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def _seen(spark: SparkSession, table_path: str, upto: int) -> DataFrame:
+    return (spark.read.parquet(os.path.join(table_path, "seen"))
+                 .where(F.col("v") <= upto).select("isbn", "fp"))
 
 
-def _batch_state(replies: DataFrame) -> DataFrame:
+def _flatten(replies: DataFrame) -> DataFrame:
     fingerprinted = replies.withColumn(
-        "_fp", F.xxhash64(F.col("isbn"), F.col("status"), F.col("fetched_at"), F.col("body")))
-    flat = flatten_catalog_responses(fingerprinted, keep=("_fp",))
-    winner = F.struct(F.col("fetched_at"), F.col("status"), F.col("_fp"), *[F.col(c) for c in FIELDS])
-    return flat.groupBy("isbn").agg(F.max(winner).alias("winner"),
-                                    F.array_sort(F.collect_set("_fp")).alias("replies"))
+        "fp", F.xxhash64(F.col("isbn"), F.col("status"), F.col("fetched_at"), F.col("body")))
+    return flatten_catalog_responses(fingerprinted, keep=("fp",))
 
 
 def upsert_replies(spark: SparkSession, table_path: str, replies: DataFrame) -> int:
-    """Merge raw replies into the table; returns the new snapshot number."""
+    """Merge raw replies into the table; returns the new version number."""
     versions = _versions(spark, table_path)
-    batch = _batch_state(replies)
+    last = versions[-1] if versions else 0
+    version = last + 1
+    flat = _flatten(replies)
+    winner = F.struct(F.col("fetched_at"), F.col("status"), F.col("fp"), *[F.col(c) for c in FIELDS])
+    batch = flat.groupBy("isbn").agg(F.max(winner).alias("winner"))
+    new_seen = flat.select("isbn", "fp").distinct()
     if versions:
-        old = spark.read.parquet(os.path.join(table_path, f"v={versions[-1]}"))
-        o = old.select("isbn", F.col("winner").alias("_ow"), F.col("replies").alias("_or"))
-        merged = (o.join(batch, "isbn", "full")
-                   .select("isbn",
-                           F.greatest("_ow", "winner").alias("winner"),
-                           F.array_sort(F.array_union(F.coalesce("_or", F.array().cast("array<bigint>")),
-                                                      F.coalesce("replies", F.array().cast("array<bigint>"))))
-                            .alias("replies")))
-    else:
-        merged = batch
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.parquet(os.path.join(table_path, f"v={version}"))
+        new_seen = new_seen.join(_seen(spark, table_path, last), ["isbn", "fp"], "left_anti")
+        old = spark.read.parquet(os.path.join(table_path, "latest", f"v={last}"))
+        batch = (old.withColumnRenamed("winner", "_old")
+                    .join(batch, "isbn", "full")
+                    .select("isbn", F.greatest("_old", "winner").alias("winner")))
+    new_seen.write.mode("overwrite").parquet(os.path.join(table_path, "seen", f"v={version}"))
+    batch.write.mode("overwrite").parquet(os.path.join(table_path, "latest", f"v={version}"))
     return version
 
 
 def read_catalog_table(spark: SparkSession, table_path: str) -> DataFrame:
     versions = _versions(spark, table_path)
     if not versions:
-        raise FileNotFoundError(f"no snapshot in {table_path}")
-    t = spark.read.parquet(os.path.join(table_path, f"v={versions[-1]}"))
-    return t.select("isbn", "winner.status", "winner.fetched_at", *[f"winner.{c}" for c in FIELDS],
-                    F.size("replies").cast("bigint").alias("n_replies")).select(*OUTPUT_COLS)
+        raise FileNotFoundError(f"no committed version in {table_path}")
+    last = versions[-1]
+    latest = spark.read.parquet(os.path.join(table_path, "latest", f"v={last}"))
+    counts = _seen(spark, table_path, last).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_replies"))
+    return (latest.join(counts, "isbn", "left")
+                  .select("isbn", "winner.status", "winner.fetched_at", *[f"winner.{c}" for c in FIELDS],
+                          F.coalesce(F.col("n_replies"), F.lit(0)).cast("bigint").alias("n_replies"))
+                  .select(*OUTPUT_COLS))

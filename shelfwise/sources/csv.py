@@ -36,6 +36,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     """Read a header CSV folder with a declared schema; text equal to one of
     ``null_tokens`` (default: the feeds' null tokens) becomes NULL."""
     opts = dict(_OPTIONS)
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the parser maps them to nullValue and emptyValue, so nullValue must be a
+    # marker that no field holds for the two to stay apart.
+    opts["nullValue"] = "\u0000null\u0000"
     opts["emptyValue"] = ""
     df = spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(path)
     tokens = NULL_TOKENS if null_tokens is None else null_tokens

@@ -348,6 +348,22 @@ def activity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.activity_distribution(tables.read_table(spark, tables_dir, "ratings_raw"))
 
 
+def history_activity_distribution(spark: SparkSession, tables_dir: str,
+                                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Readers per number of rated rows in the merged history, for the whole
+    history (scope ``full``) and for the seeded history sample that the
+    sampled recommendation run uses (scope ``sample``: 5,000 rows drawn,
+    then untitled rows dropped). Each scope has a (0, 0) row. Comparing the
+    two shows how much reader activity the sample keeps."""
+    merged = merged_table(spark, tables_dir)
+    old = merged.where(F.col("cohort") == "old").select("user_id", "isbn", "title")
+    sample = repair.drop_missing(repair.sample_exact(old, recommendation.HISTORY_SAMPLE, seed), ["title"])
+    scoped = (old.select(F.lit("full").alias("cohort"), "user_id")
+                 .unionByName(sample.select(F.lit("sample").alias("cohort"), "user_id")))
+    return activity.activity_distribution(scoped).select(
+        F.col("cohort").alias("scope"), "n_ratings", "n_users")
+
+
 def item_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _src(spark, tables_dir)
     ratings = cleaning.clean_ratings(src.ratings, src.isbn_fixes).where(F.col("cohort") == "old")

@@ -160,3 +160,25 @@ def test_calibration_example(spark):
     assert set(cal) == {7, 9}
     assert cal[7]["mean_predicted"] == 8.5 and cal[9]["mean_predicted"] == 7.0
     assert cal[7]["mean_of_means"] == 7.75
+
+
+def test_history_activity_distribution(spark, tiny_dir, rows):
+    got = {(r["scope"], r["n_ratings"]): r["n_users"]
+           for r in jobs.history_activity_distribution(spark, tiny_dir).collect()}
+    per_user = defaultdict(int)
+    for r in rows:
+        if r["cohort"] == "old":
+            per_user[r["user_id"]] += 1
+    want = defaultdict(int)
+    for n in per_user.values():
+        want[("full", n)] += 1
+    want[("full", 0)] = 0
+    assert {k: v for k, v in got.items() if k[0] == "full"} == dict(want)
+    sample_rows = sum(k[1] * v for k, v in got.items() if k[0] == "sample")
+    titled_old = sum(1 for r in brute.titled(rows) if r["cohort"] == "old")
+    old_rows = sum(1 for r in rows if r["cohort"] == "old")
+    if old_rows <= 5000:
+        assert sample_rows == titled_old
+    else:
+        assert sample_rows <= 5000
+    assert got[("sample", 0)] == 0

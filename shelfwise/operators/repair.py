@@ -133,9 +133,24 @@ def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, chosen by a seeded hash
-    of each row's content; the same seed picks the same rows."""
+    of each row's content; the same seed picks the same rows.
+
+    The rows with the n smallest draws are taken. A global top-n would send
+    n rows from every partition to one task, so the draws are first cut at a
+    threshold that keeps about 1.5 n rows (draws are uniform 64-bit
+    hashes); the cut is widened until it holds at least n rows, and only
+    those candidates are ordered. The result is the same as ordering all.
+    """
     cols = [F.col(c) for c in df.columns]
-    return (df.withColumn("_draw", seeded_hash(seed, *cols))
-              .orderBy("_draw", *df.columns)
-              .limit(n)
-              .drop("_draw"))
+    drawn = df.withColumn("_draw", seeded_hash(seed, *cols))
+    total = df.count()
+    if total > n:
+        share = min(1.0, 1.5 * n / total + 64.0 / total)
+        while share < 1.0:
+            cut = int(-(2 ** 63) + share * (2 ** 64 - 1))
+            candidates = drawn.where(F.col("_draw") <= F.lit(cut))
+            if candidates.count() >= n:
+                drawn = candidates
+                break
+            share = min(1.0, share * 2)
+    return drawn.orderBy("_draw", *df.columns).limit(n).drop("_draw")

@@ -70,6 +70,16 @@ def test_sample_exact(spark):
     assert repair.sample_exact(df, 5000, 42).count() == 1000
 
 
+@pytest.mark.parametrize("n", [1, 10, 300, 999, 1000])
+def test_sample_exact_equals_full_ordering(spark, n):
+    from shelfwise.functions.draws import seeded_hash
+    df = spark.range(1000).withColumn("x", F.col("id") % 7).unionByName(
+        spark.range(20).withColumn("x", F.lit(3).cast("long")))
+    full = (df.withColumn("_d", seeded_hash(9, F.col("id"), F.col("x")))
+              .orderBy("_d", "id", "x").limit(n).drop("_d").collect())
+    assert sorted(map(tuple, repair.sample_exact(df, n, 9).collect())) == sorted(map(tuple, full))
+
+
 def test_extract_age_examples(spark):
     vals = ['34"', "-25", "25.0", "12", "101", "abc", "13", "100", None, "n/a", "1.0.0"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, age string")

@@ -128,3 +128,17 @@ def test_lemmatize_keeps_unknown_tokens(spark):
     got = _apply(spark, ["Cats and Dogs", "stories", "", None],
                  lambda c: titles.lemmatize(c, LEXICON))
     assert got == ["cat and dog", "story", "", None]
+
+
+def test_publisher_tokens_and_canonical_names(spark):
+    rows = [("1", "c", "harper collin"), ("2", "c", "harper torch"), ("3", "c", "avon torch"),
+            ("4", "c", "tor"), ("5", "c", ""), ("6", "c", None), ("1", "d", "torch  harper")]
+    df = spark.createDataFrame(rows, "isbn string, cohort string, publisher string")
+    freq = {(r["cohort"], r["token"]): r for r in names.publisher_token_frequencies(df).collect()}
+    assert freq[("c", "harper")]["n"] == 2 and freq[("c", "torch")]["n"] == 2
+    assert freq[("c", "harper")]["rank"] == 1 and freq[("c", "torch")]["rank"] == 2
+    assert (freq[("c", "torch")]["first_isbn"], freq[("c", "torch")]["first_pos"]) == ("2", 1)
+    assert freq[("d", "torch")]["rank"] == 1 and freq[("d", "harper")]["first_pos"] == 1
+    got = {(r["isbn"], r["cohort"]): r["publisher"] for r in names.canonicalize_publishers(df).collect()}
+    assert [got[(i, "c")] for i in "123456"] == ["harper", "harper", "torch", "tor", "", None]
+    assert got[("1", "d")] == "torch"

@@ -71,7 +71,7 @@ def _group_words(g: Column) -> Column:
 def spell_digits(token: Column) -> Column:
     """Words for a token made only of ASCII digits (leading zeros ignored).
 
-    Built without lambda functions and with each part referenced once: the
+    Built without lambda functions: the
     digits are left-padded to a fixed width, each three-digit group is its
     own expression, and absent groups are dropped with ``array_compact``.
     Tokens longer than the largest scale word allows are returned unchanged.

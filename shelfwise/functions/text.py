@@ -29,6 +29,17 @@ TRADE_WORDS = ("for usa house square le publishing publication book collection l
 CATALOG_AUTHOR_DELETE = ":;,'&\\\"/!)(-"
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    An expression that refers to its input several times would otherwise
+    copy the whole input expression into each place, and a long cleaning
+    chain would run once per copy. Binding the value to a lambda variable
+    (a one-element array passed through ``transform``) evaluates it once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def punctuation_to_spaces(col: Column) -> Column:
     """Replace each punctuation character (see PUNCTUATION) with a space."""
     return F.translate(col, PUNCTUATION, " " * len(PUNCTUATION))

@@ -78,15 +78,17 @@ def author_key(col: Column) -> Column:
     first sorted token's initial, a space and the last sorted token. One
     token is kept as is; no token gives NULL.
     """
-    toks = tx.tokens(col)
-    keyed = F.transform(toks, lambda t, i: F.struct(F.substring(t, 1, 1).alias("c"),
-                                                     i.alias("i"), t.alias("t")))
-    ordered = F.array_sort(keyed)
-    first = F.element_at(ordered, 1)
-    last = F.element_at(ordered, -1)
-    return (F.when(F.size(toks) == 0, F.lit(None).cast("string"))
-             .when(F.size(toks) == 1, F.element_at(toks, 1))
-             .otherwise(F.concat(first["c"], F.lit(" "), last["t"])))
+    def key(toks: Column) -> Column:
+        keyed = F.transform(toks, lambda t, i: F.struct(F.substring(t, 1, 1).alias("c"),
+                                                         i.alias("i"), t.alias("t")))
+        ordered = F.array_sort(keyed)
+        first = F.element_at(ordered, 1)
+        last = F.element_at(ordered, -1)
+        return (F.when(F.size(toks) == 0, F.lit(None).cast("string"))
+                 .when(F.size(toks) == 1, F.element_at(toks, 1))
+                 .otherwise(F.concat(first["c"], F.lit(" "), last["t"])))
+
+    return tx.bind(tx.tokens(col), key)
 
 
 def clean_catalog_author(col: Column) -> Column:

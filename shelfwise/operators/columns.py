@@ -1,0 +1,21 @@
+"""Column selection and renaming for tables handed from one step to the next."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Row-index columns that a CSV hand-off written with an index leaves behind.
+INDEX_COLUMNS = ["index", "Unnamed: 0", "Unnamed: 0.1"]
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
+                    rename: dict[str, str] | None = None) -> DataFrame:
+    """Drop index columns and ``drop`` (when present), rename, then keep
+    ``keep`` in that order (all remaining columns when not given)."""
+    unwanted = [c for c in INDEX_COLUMNS + list(drop or []) if c in df.columns]
+    out = df.drop(*unwanted)
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    if keep:
+        out = out.select(*keep)
+    return out

@@ -4,23 +4,23 @@ A re-delivery is an event equal to an earlier one in (user_id, isbn, rating
 text, cohort, rated_at); of each such group only the event with the
 earliest loaded_at (ties: lowest rating_id) is kept, however late it arrives.
 
-Each micro-batch is handled in ``foreachBatch``:
-
-1. the batch's events are reduced to one winner per event key (a partial
-   aggregate);
-2. winners whose key is already held by an earlier batch with an earlier or
-   equal (loaded_at, rating_id) are dropped (an anti-join against the
-   table's earlier batches only);
-3. the rest are cleaned (ISBN fixes, typed score) and written to the
-   table's folder ``batch_id=<id>`` with overwrite.
-
-Step 3 makes a replayed batch (after a crash between the write and the
-checkpoint commit) replace its own earlier output, and step 2 looks only at
-lower batch ids, so a replay sees exactly what the first attempt saw. The
-checkpoint folder keeps the source offsets, so a restarted query continues
-where it stopped, without loss or repeats. ``read_ratings_table`` resolves
-the rare key written by two batches (an event delivered out of loaded_at
-order) to its winner.
+The stream is a keyed streaming aggregate: per event key the state store
+keeps the least (loaded_at, rating_id, ...) seen so far. In update mode each
+micro-batch emits only the keys whose winner changed, so a batch costs in
+proportion to its own size, not to the table's. ``foreachBatch`` cleans
+those winners (ISBN fixes, typed score) and writes them to the table folder
+``batch_id=<id>`` with overwrite, so a batch replayed after a crash between
+the write and the checkpoint commit replaces its own earlier output. The
+checkpoint folder keeps the source offsets and the state, so a restarted
+query continues where it stopped, without loss or repeats.
+
+A key whose winner changed after it was first written (a tie on loaded_at
+broken by a lower rating_id that arrived later) has rows in two batches;
+``read_ratings_table`` keeps the least of them.
+
+State grows with the number of distinct events, since a re-delivery may come
+at any time; sessions built by :func:`shelfwise.session.build_session` keep
+it in RocksDB, which spills to local disk and checkpoints incrementally.
 """
 
 from __future__ import annotations
@@ -37,14 +37,8 @@ EVENT_KEY = ["user_id", "isbn_raw", "rating_raw", "cohort", "rated_at"]
 OUTPUT_COLS = ["rating_id", "user_id", "isbn", "rating", "cohort", "rated_at"]
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p))
-
-
-def _order() -> F.Column:
+def _winner() -> F.Column:
+    """Least first: earliest loaded_at, then lowest rating_id."""
     return F.struct(F.col("loaded_at"), F.col("rating_id"))
 
 
@@ -52,21 +46,7 @@ def batch_writer(table_path: str, isbn_fixes: DataFrame):
     """The ``foreachBatch`` function for one target table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = batch.select("rating_id", "user_id", F.col("isbn").alias("isbn_raw"),
-                              F.col("rating").alias("rating_raw"), "cohort", "rated_at", "loaded_at")
-        cols = [c for c in events.columns if c not in EVENT_KEY]
-        winners = (events.groupBy(*EVENT_KEY)
-                         .agg(F.min_by(F.struct(*cols), _order()).alias("_w"))
-                         .select(*EVENT_KEY, "_w.*"))
-        if _table_exists(spark, table_path):
-            earlier = (spark.read.parquet(table_path)
-                            .where(F.col("batch_id") < batch_id)
-                            .select(*[F.col(c).alias(f"_e_{c}") for c in EVENT_KEY + ["loaded_at", "rating_id"]]))
-            same_key = [winners[c].eqNullSafe(earlier[f"_e_{c}"]) for c in EVENT_KEY]
-            not_later = (F.struct(earlier["_e_loaded_at"], earlier["_e_rating_id"])
-                         <= F.struct(winners["loaded_at"], winners["rating_id"]))
-            winners = winners.join(earlier, same_key + [not_later], "left_anti")
+        winners = batch.select(*EVENT_KEY, "_w.loaded_at", "_w.rating_id")
         fixed = repair.remap_values(winners.withColumn("isbn", F.col("isbn_raw")), isbn_fixes,
                                     "isbn", flag=None)
         out = fixed.withColumn("rating", repair.integer_or_null(F.col("rating_raw")))
@@ -88,18 +68,21 @@ def ingest_ratings(spark: SparkSession, source_dir: str, isbn_fixes: DataFrame,
                    .option("pathGlobFilter", file_glob)
                    .option("maxFilesPerTrigger", max_files_per_trigger)
                    .parquet(source_dir))
-    query = (stream.writeStream
-                   .foreachBatch(batch_writer(table_path, isbn_fixes))
-                   .option("checkpointLocation", checkpoint_path)
-                   .trigger(availableNow=True)
-                   .start())
+    events = stream.select("rating_id", "user_id", F.col("isbn").alias("isbn_raw"),
+                           F.col("rating").alias("rating_raw"), "cohort", "rated_at", "loaded_at")
+    winners = events.groupBy(*EVENT_KEY).agg(F.min(_winner()).alias("_w"))
+    query = (winners.writeStream
+                    .outputMode("update")
+                    .foreachBatch(batch_writer(table_path, isbn_fixes))
+                    .option("checkpointLocation", checkpoint_path)
+                    .trigger(availableNow=True)
+                    .start())
     query.awaitTermination()
 
 
 def read_ratings_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The deduplicated ratings: one row per kept event."""
     df = spark.read.parquet(table_path)
-    key = ["user_id", "isbn_raw", "rating_raw", "cohort", "rated_at"]
-    best = (df.groupBy(*key)
-              .agg(F.min_by(F.struct(*OUTPUT_COLS), _order()).alias("_w")))
+    best = (df.groupBy(*EVENT_KEY)
+              .agg(F.min_by(F.struct(*OUTPUT_COLS), _winner()).alias("_w")))
     return best.select("_w.*").select(*OUTPUT_COLS)

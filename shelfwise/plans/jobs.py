@@ -10,6 +10,7 @@ also cuts the lineage of the later steps.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,16 +53,25 @@ def _fixed_books(src: Sources) -> DataFrame:
 def cleaned_tables(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
                    out_dir: str | None = None) -> cleaning.Cleaned:
     """Clean the three feeds, write them per cohort, merge the written tables
-    and write the merged table per cohort."""
+    and write the merged table per cohort.
+
+    The three cleanings do not depend on each other, so their writes are
+    submitted together from three threads; the scheduler runs their stages
+    side by side when one of them alone does not fill the cluster.
+    """
     out_dir = out_dir or new_run_dir(spark, "cleaned")
     src = _src(spark, tables_dir)
     stopwords, lemmas = src.stopwords(), src.lemmas()
-    books = _write_by_cohort(cleaning.clean_books(src, stopwords=stopwords, lexicon=lemmas),
-                             os.path.join(out_dir, "books"))
-    users = _write_by_cohort(cleaning.clean_users(src.users, src.country_aliases, seed),
-                             os.path.join(out_dir, "users"))
-    ratings = _write_by_cohort(cleaning.clean_ratings(src.ratings, src.isbn_fixes),
-                               os.path.join(out_dir, "ratings"))
+    plans = {
+        "books": cleaning.clean_books(src, stopwords=stopwords, lexicon=lemmas),
+        "users": cleaning.clean_users(src.users, src.country_aliases, seed),
+        "ratings": cleaning.clean_ratings(src.ratings, src.isbn_fixes),
+    }
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        futures = {name: pool.submit(_write_by_cohort, df, os.path.join(out_dir, name))
+                   for name, df in plans.items()}
+        written = {name: f.result() for name, f in futures.items()}
+    books, users, ratings = written["books"], written["users"], written["ratings"]
     merged = _write_by_cohort(cleaning.merge_cohort(ratings, books, users),
                               os.path.join(out_dir, "merged"))
     return cleaning.Cleaned(books, users, ratings, merged)

@@ -73,14 +73,18 @@ def predict(targets: list[dict], history: list[dict], corpus: list[dict], pool:
             sums[h["isbn"]][0] += h["rating"]
             sums[h["isbn"]][1] += 1
     means = {i: s / c for i, (s, c) in sums.items() if c}
-    docs = [(r["isbn"], r["title"]) for r in titled(corpus)]
+    docs_by_isbn = defaultdict(list)
+    for r in titled(corpus):
+        docs_by_isbn[r["isbn"]].append(r["title"])
     out = []
     for t in titled(targets):
         u = t["user_id"]
         tv = vec[t["title"]] if t["title"] in vec else {}
         cands = []
-        for isbn, title in docs:
-            if isbn in rated[u] and (pool is None or isbn in pool):
+        for isbn in rated[u]:
+            if pool is not None and isbn not in pool:
+                continue
+            for title in docs_by_isbn[isbn]:
                 s = cosine(tv, vec[title]) if metric == "cosine" else euclid(tv, vec[title])
                 cands.append((round9(s), isbn, title))
         pred, branch = None, "no_history"

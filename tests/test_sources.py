@@ -44,3 +44,12 @@ def test_flatten_catalog_replies(spark):
     assert got["2"]["parse_ok"] and got["2"]["first_author"] is None and got["2"]["n_authors"] == 0
     for k in ("3", "4", "5"):
         assert not got[k]["parse_ok"] and got[k]["title"] is None and got[k]["n_authors"] is None
+
+
+def test_written_users_read_back_unchanged(spark, tiny_dir):
+    from shelfwise.plans import cleaning, jobs
+    back = jobs.write_cleaned_table(spark, tiny_dir)
+    src = cleaning.Sources.read(spark, tiny_dir)
+    users = cleaning.clean_users(src.users, src.country_aliases, cleaning.DEFAULT_SEED)
+    assert back.columns == users.columns
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, users.collect()), key=str)

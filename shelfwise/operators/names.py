@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import text as tx
 from shelfwise.functions.lookup import collect_bounded
+from shelfwise.functions.ranking import positions_within
 
 
 # --- places -----------------------------------------------------------------
@@ -130,17 +131,16 @@ def publisher_token_frequencies(df: DataFrame, col: str = "publisher", group: st
     """Every occurrence of each token per group, with its first appearance
     (smallest (key, position)) and a rank (1 = most frequent).
 
-    Counting is a partial aggregate; only the per-group vocabulary is ranked.
+    Counting is a partial aggregate; only the per-group vocabulary is ranked,
+    by a distributed sort rather than one task per group.
     """
     toks = df.select(group, key, F.posexplode(tx.tokens(F.col(col))).alias("pos", "token"))
     stats = (toks.groupBy(group, "token")
                  .agg(F.count(F.lit(1)).alias("n"),
                       F.min(F.struct(F.col(key).alias("k"), F.col("pos").alias("p"))).alias("first")))
-    from pyspark.sql import Window
-    w = Window.partitionBy(group).orderBy(F.desc("n"), F.col("first.k"), F.col("first.p"))
-    return (stats.withColumn("rank", F.row_number().over(w).cast("int"))
-                 .select(group, "token", "n", F.col("first.k").alias(f"first_{key}"),
-                         F.col("first.p").cast("int").alias("first_pos"), "rank"))
+    ranked = positions_within(stats, [group], [F.desc("n"), F.col("first.k"), F.col("first.p")], "rank")
+    return ranked.select(group, "token", "n", F.col("first.k").alias(f"first_{key}"),
+                         F.col("first.p").cast("int").alias("first_pos"), F.col("rank").cast("int"))
 
 
 def canonicalize_publishers(df: DataFrame, col: str = "publisher", group: str = "cohort",

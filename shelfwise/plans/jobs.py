@@ -78,6 +78,7 @@ def cleaned_tables(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 
 
 def merged_table(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The merged table of both cohorts, cleaned from the raw tables and written per cohort."""
     return cleaned_tables(spark, tables_dir, seed).merged
 
 
@@ -90,14 +91,17 @@ def _predictions(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 # --- scans, sources and sinks ----------------------------------------------
 
 def load_with_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader records with their declared schema; null tokens in text columns become NULL."""
     return tables.load_with_null_tokens(spark, tables_dir, "users_raw")
 
 
 def flatten_catalog_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog replies as typed columns; unparseable or failed replies give no book fields."""
     return catalog.flatten_catalog_responses(tables.read_table(spark, tables_dir, "catalog_responses"))
 
 
 def write_cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned readers written as header CSV and read back with the declared schema."""
     src = _src(spark, tables_dir)
     users = cleaning.clean_users(src.users, src.country_aliases, DEFAULT_SEED)
     path = os.path.join(new_run_dir(spark, "users-csv"), "users")
@@ -106,6 +110,7 @@ def write_cleaned_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored predictions written as header CSV (row id, reader, book, prediction) and read back."""
     pred = _predictions(spark, tables_dir)
     path = os.path.join(new_run_dir(spark, "export"), "predictions_csv")
     evaluate.export_predictions(pred, path)
@@ -115,20 +120,24 @@ def export_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- profiling and validation ------------------------------------------------
 
 def null_profile(spark: SparkSession, tables_dir: str, table: str = "books_raw") -> DataFrame:
+    """Present and missing values per column of one raw table, with the table's total missing."""
     return quality.null_profile(tables.read_table(spark, tables_dir, table))
 
 
 def value_frequencies(spark: SparkSession, tables_dir: str, column: str = "country") -> DataFrame:
+    """Rows per distinct raw value of one reader column (default: country), NULL included."""
     return quality.value_frequencies(tables.read_table(spark, tables_dir, "users_raw"), column)
 
 
 def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader ages (digits kept, outside 13..100 blanked) counted in fixed bins, empty bins kept."""
     users = repair.extract_age(tables.read_table(spark, tables_dir, "users_raw"))
     return quality.histogram(users, "age", AGE_EDGES)
 
 
 def audit_isbn_format(spark: SparkSession, tables_dir: str,
                       table_names: tuple[str, ...] = ("books_raw", "ratings_raw")) -> DataFrame:
+    """Listings and ratings whose ISBN is missing or not a well-formed ISBN-10 or ISBN-13."""
     parts = [quality.audit_isbn_format(tables.read_table(spark, tables_dir, t), t) for t in table_names]
     out = parts[0]
     for p in parts[1:]:
@@ -137,29 +146,35 @@ def audit_isbn_format(spark: SparkSession, tables_dir: str,
 
 
 def audit_integer_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings whose score text is not an optional minus sign and digits."""
     return quality.audit_integer(tables.read_table(spark, tables_dir, "ratings_raw"), "rating_id", "rating")
 
 
 def audit_rating_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer ratings outside 0..10."""
     return quality.audit_range(tables.read_table(spark, tables_dir, "ratings_raw"), "rating_id", "rating")
 
 
 def year_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per publication-year error class (non-integer, zero, early, future, valid) and in total."""
     return quality.year_error_counts(tables.read_table(spark, tables_dir, "books_raw"))
 
 
 def repair_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How year repairs ended: kept, repaired, or why the repair failed, with a total."""
     return quality.repair_outcome_counts(repair_years(spark, tables_dir))
 
 
 # --- repairs -----------------------------------------------------------------
 
 def remap_isbns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings with known bad ISBN spellings replaced by the correct ISBN, flagged."""
     src = _src(spark, tables_dir)
     return repair.remap_values(src.ratings, src.isbn_fixes, "isbn", flag="was_fixed")
 
 
 def apply_year_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing years overwritten from the hand-corrections table, flagged."""
     src = _src(spark, tables_dir)
     books = _fixed_books(src).withColumn("year", enrich.parse_year(F.col("year")))
     patched = repair.apply_patches(books, src.year_patches, "isbn", ["year"], flag="patched")
@@ -167,12 +182,14 @@ def apply_year_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader ages read from messy text; values outside 13..100 blanked."""
     users = tables.read_table(spark, tables_dir, "users_raw")
     return repair.extract_age(users.withColumn("age_raw", F.col("age")), "age_raw") \
         .select("user_id", "cohort", "age_raw", "age")
 
 
 def impute_age_hot_deck(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Missing reader ages filled with seeded draws from the observed ages of the same cohort."""
     users = tables.read_table(spark, tables_dir, "users_raw")
     aged = repair.extract_age(users.withColumn("age_raw", F.col("age")), "age_raw")
     filled = repair.impute_hot_deck(aged, "age", seed, ["cohort"],
@@ -182,31 +199,37 @@ def impute_age_hot_deck(spark: SparkSession, tables_dir: str, seed: int = DEFAUL
 
 def drop_missing_rows(spark: SparkSession, tables_dir: str,
                       columns: tuple[str, ...] = ("city", "state", "country")) -> DataFrame:
+    """Reader rows with every listed column present and non-empty."""
     return repair.drop_missing(tables.read_table(spark, tables_dir, "users_raw"), list(columns))
 
 
 def sample_exact_rows(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Seeded exact samples of the merged cohorts (5,000 history and 1,000 target rows)."""
     return recommendation.sample_cohorts(merged_table(spark, tables_dir), seed)
 
 
 # --- catalog enrichment ------------------------------------------------------
 
 def repair_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero and future years replaced from the latest catalog date, with the repair status."""
     src = _src(spark, tables_dir)
     return enrich.repair_years(_fixed_books(src), _latest(src)).select("isbn", "year", "year_status", "cohort")
 
 
 def fill_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing titles filled from the latest catalog reply's long title, else its title."""
     src = _src(spark, tables_dir)
     return enrich.fill_titles(_fixed_books(src), _latest(src)).select("isbn", "title", "filled", "cohort")
 
 
 def fill_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing publishers filled from the latest catalog reply; Unknown when it has none."""
     src = _src(spark, tables_dir)
     return enrich.fill_publishers(_fixed_books(src), _latest(src)).select("isbn", "publisher", "cohort")
 
 
 def complete_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-word cleaned authors replaced by the catalog's first author when that has two or more words."""
     src = _src(spark, tables_dir)
     books = _fixed_books(src).withColumn("author", names.normalize_author(F.col("author"), src.stopwords()))
     return enrich.complete_authors(books, _latest(src)).select("isbn", "cohort", "author")
@@ -232,12 +255,14 @@ def enrich_books_from_catalog(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- text normalisation ------------------------------------------------------
 
 def normalize_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader city, state and country trimmed, lower-cased and reduced to ASCII letters and spaces."""
     users = tables.read_table(spark, tables_dir, "users_raw")
     return names.normalize_locations(users, cleaning.LOCATION_COLS) \
         .select("user_id", "cohort", "city", "state", "country")
 
 
 def standardize_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader country text mapped to one canonical country through the alias table."""
     src = _src(spark, tables_dir)
     country = names.country_alias_expr(names.normalize_location(F.col("country")), src.country_aliases)
     return src.users.select("user_id", "cohort", F.col("country").alias("country_raw"),
@@ -250,45 +275,55 @@ def _books_text(spark: SparkSession, tables_dir: str, col: str, expr) -> DataFra
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased titles without stop words, order and repeats kept."""
     return _books_text(spark, tables_dir, "title", lambda s, c: titles.remove_stopwords(c, s.stopwords()))
 
 
 def spell_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles with integer tokens written out as English number words."""
     return _books_text(spark, tables_dir, "title", lambda s, c: titles.spell_numbers(c))
 
 
 def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title tokens replaced by their noun lemma from the lexicon."""
     return _books_text(spark, tables_dir, "title", lambda s, c: titles.lemmatize(c, s.lemmas()))
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title tokens reduced to their Porter stems."""
     return _books_text(spark, tables_dir, "title", lambda s, c: titles.stem(c))
 
 
 def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles normalised into stemmed content words for matching."""
     return _books_text(spark, tables_dir, "title",
                        lambda s, c: titles.normalize_title(c, s.stopwords(), s.lemmas()))
 
 
 def normalize_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Author names without bracketed notes, punctuation, honorifics, stop words and et al."""
     return _books_text(spark, tables_dir, "author", lambda s, c: names.normalize_author(c, s.stopwords()))
 
 
 def author_match_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned author names reduced to an initial-plus-surname key that ignores token order."""
     return _books_text(spark, tables_dir, "author",
                        lambda s, c: names.author_key(names.normalize_author(c, s.stopwords())))
 
 
 def normalize_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publisher names without notes, punctuation, plurals, numbers, trade words and single letters."""
     return _books_text(spark, tables_dir, "publisher",
                        lambda s, c: names.normalize_publisher(c, s.stopwords()))
 
 
 def publisher_token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each publisher token per cohort, its first appearance and its rank."""
     return names.publisher_token_frequencies(normalize_publishers(spark, tables_dir))
 
 
 def canonicalize_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each publisher name replaced by its own best-ranked token within the cohort."""
     return names.canonicalize_publishers(normalize_publishers(spark, tables_dir)) \
         .select("isbn", "cohort", "publisher")
 
@@ -333,16 +368,19 @@ def clean_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned ratings joined to cleaned books and readers within each cohort."""
     return merged_table(spark, tables_dir)
 
 
 def union_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The old and new merged tables stacked, duplicates and cohort labels kept."""
     merged = merged_table(spark, tables_dir)
     return cleaning.union_cohorts(merged.where(F.col("cohort") == "old"),
                                   merged.where(F.col("cohort") == "new"))
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issue counts per table and check, for the raw and the cleaned tables."""
     src = _src(spark, tables_dir)
     c = cleaned_tables(spark, tables_dir)
     return reports.data_quality_report(src.books, src.users, src.ratings, c.books, c.users, c.ratings)
@@ -351,10 +389,12 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- aggregations ------------------------------------------------------------
 
 def ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows per reader and cohort."""
     return activity.ratings_per_user(tables.read_table(spark, tables_dir, "ratings_raw"))
 
 
 def activity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readers per number of rating rows, per cohort, with a (0, 0) row."""
     return activity.activity_distribution(tables.read_table(spark, tables_dir, "ratings_raw"))
 
 
@@ -381,6 +421,7 @@ def item_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_vs_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort and listed book: rating rows, integer ratings and their mean."""
     src = _src(spark, tables_dir)
     ratings = cleaning.clean_ratings(src.ratings, src.isbn_fixes)
     return activity.rating_vs_popularity(ratings, _fixed_books(src)) \
@@ -390,14 +431,17 @@ def rating_vs_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- features and similarity --------------------------------------------------
 
 def title_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF title weights with each titled merged row as one document."""
     return features.title_tfidf(merged_table(spark, tables_dir), "row")
 
 
 def title_tfidf_per_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF title weights with each distinct (isbn, title) counted once."""
     return features.title_tfidf(merged_table(spark, tables_dir), "item")
 
 
 def cosine_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine similarity of each new document to each old document sharing a title term."""
     merged = merged_table(spark, tables_dir)
     docs = features.documents(merged.select("isbn", "title", "cohort").where(F.col("title") != ""))
     vectors = features.title_vectors(docs, "row")
@@ -407,45 +451,55 @@ def cosine_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_books_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For each new book, its k most similar old books by title."""
     return similarity.top_k_books(cosine_similarity_pairs(spark, tables_dir), k) \
         .select("new_isbn", "old_isbn", "similarity", "rank")
 
 
 def euclidean_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euclidean title similarity of each new rating to each candidate book its reader rated."""
     return recommend.euclidean_pairs(recommendation.inputs_from_merged(merged_table(spark, tables_dir)))
 
 
 # --- prediction ----------------------------------------------------------------
 
 def history_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each new rating, the history books its reader rated, with their document counts."""
     return recommend.history_candidates(recommendation.inputs_from_merged(merged_table(spark, tables_dir)))
 
 
 def top_k_neighbours(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k most similar candidate documents of each new rating."""
     return recommend.top_k_neighbours(recommendation.inputs_from_merged(merged_table(spark, tables_dir)), k)
 
 
 def exact_match_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New ratings whose title matches a book the reader rated, with that rating."""
     return recommend.exact_matches(recommendation.inputs_from_merged(merged_table(spark, tables_dir)))
 
 
 def predict_new_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted new ratings from title similarity (cosine, top 3, documents as places), written."""
     return _predictions(spark, tables_dir)
 
 
 def predict_ratings_distinct_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As predict_new_ratings, with each candidate book taking at most one place."""
     return _predictions(spark, tables_dir, distinct=True)
 
 
 def predict_ratings_item_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As the distinct-neighbour prediction, with TF-IDF fitted on distinct books."""
     return _predictions(spark, tables_dir, distinct=True, unit="item")
 
 
 def predict_ratings_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As predict_new_ratings, with Euclidean similarity of titles."""
     return _predictions(spark, tables_dir, metric="euclidean")
 
 
 def predict_ratings_sampled(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Predictions on seeded samples of 5,000 history and 1,000 target rows."""
     merged = merged_table(spark, tables_dir)
     return recommend.predict_ratings(recommendation.sampled_inputs(merged, seed))
 
@@ -453,22 +507,27 @@ def predict_ratings_sampled(spark: SparkSession, tables_dir: str, seed: int = DE
 # --- evaluation ----------------------------------------------------------------
 
 def mean_absolute_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error of the predictions, with scored and total rows."""
     return evaluate.mean_absolute_error(_predictions(spark, tables_dir))
 
 
 def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean prediction per actual rating and the unweighted mean of those means."""
     return evaluate.calibration_table(_predictions(spark, tables_dir))
 
 
 def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration rows per actual rating, each carrying the report-wide error figures."""
     return evaluate.evaluate_predictions(_predictions(spark, tables_dir))
 
 
 def high_predictions(spark: SparkSession, tables_dir: str, threshold: float = 8) -> DataFrame:
+    """Predictions at or above the threshold, numbered by prediction then actual rating."""
     return evaluate.high_predictions(_predictions(spark, tables_dir), threshold)
 
 
 def top_recommended_books(spark: SparkSession, tables_dir: str, threshold: float = 8) -> DataFrame:
+    """New books ranked by how many of their predictions reach the threshold."""
     return evaluate.top_recommended_books(_predictions(spark, tables_dir), threshold)
 
 

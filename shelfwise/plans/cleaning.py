@@ -19,6 +19,10 @@ from shelfwise.sources.tables import nullify_tokens, read_table
 
 DEFAULT_SEED = 1375531
 
+# The raw tables that the cleaning flows read.
+RAW_TABLES = ["books_raw", "users_raw", "ratings_raw", "catalog_responses", "isbn_fixes",
+              "year_patches", "country_aliases", "lexicon", "stop_words"]
+
 
 @dataclass
 class Sources:

@@ -58,8 +58,21 @@ def cleaned_tables(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
     The three cleanings do not depend on each other, so their writes are
     submitted together from three threads; the scheduler runs their stages
     side by side when one of them alone does not fill the cluster.
+
+    Without ``out_dir`` the written tables are reused by later calls in the
+    same session for the same seed and the same input files (paths, sizes
+    and modification times), as a data team reads its cleaned tables rather
+    than cleaning again for every report. Any change to an input file, or a
+    missing written table, cleans again.
     """
-    out_dir = out_dir or new_run_dir(spark, "cleaned")
+    key = None
+    if out_dir is None:
+        key = (tables_dir, seed, tables.fingerprint(spark, tables_dir, cleaning.RAW_TABLES))
+        done = _CLEANED.get(key)
+        if done is not None and all(_is_written(spark, os.path.join(done, n))
+                                    for n in ("books", "users", "ratings", "merged")):
+            return _read_cleaned(spark, done)
+        out_dir = new_run_dir(spark, "cleaned")
     src = _src(spark, tables_dir)
     stopwords, lemmas = src.stopwords(), src.lemmas()
     plans = {
@@ -74,9 +87,34 @@ def cleaned_tables(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
     books, users, ratings = written["books"], written["users"], written["ratings"]
     merged = _write_by_cohort(cleaning.merge_cohort(ratings, books, users),
                               os.path.join(out_dir, "merged"))
+    if key is not None:
+        _CLEANED[key] = out_dir
     return cleaning.Cleaned(books, users, ratings, merged)
 
 
+# Written cleaned tables of this process: (folder, seed, input fingerprint) -> output folder.
+_CLEANED: dict[tuple, str] = {}
+
+_CLEANED_COLS = {
+    "books": ["isbn", "title", "author", "year", "year_status", "publisher", "cohort"],
+    "users": ["user_id", "city", "state", "country", "age", "cohort"],
+    "ratings": ["rating_id", "user_id", "isbn", "rating", "isbn_ok", "rating_is_integer",
+                "rating_in_range", "cohort", "rated_at"],
+    "merged": cleaning.MERGED_COLS,
+}
+
+
+def _is_written(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _read_cleaned(spark: SparkSession, out_dir: str) -> cleaning.Cleaned:
+    read = {n: spark.read.parquet(os.path.join(out_dir, n)).select(*cols) for n, cols in _CLEANED_COLS.items()}
+    return cleaning.Cleaned(read["books"], read["users"], read["ratings"], read["merged"])
+
+
 def merged_table(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The merged table of both cohorts, cleaned from the raw tables and written per cohort."""
     return cleaned_tables(spark, tables_dir, seed).merged

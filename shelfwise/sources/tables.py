@@ -102,6 +102,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
+    """(path, size, modification time) of every file of the named tables, so
+    that a change to any input can be told from the file listing alone."""
+    jvm = spark._jvm
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            out.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out, key=str))
+
+
 def null_if_token(col: Column, tokens: list[str] | None = None) -> Column:
     """NULL where the text equals one of the null tokens, else the text."""
     tokens = NULL_TOKENS if tokens is None else tokens

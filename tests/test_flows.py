@@ -64,3 +64,15 @@ def test_exported_predictions_read_back(spark, tiny_dir):
     assert back.columns == ["rating_id", "user_id", "isbn", "predicted_rating"]
     pred = jobs.predict_new_ratings(spark, tiny_dir).where("predicted_rating IS NOT NULL")
     assert _bag(back, back.columns) == _bag(pred, back.columns)
+
+
+def test_cleaned_tables_are_reused_until_an_input_changes(spark, tiny_dir, tmp_path):
+    import shutil
+    first = jobs.merged_table(spark, tiny_dir)
+    again = jobs.merged_table(spark, tiny_dir)
+    assert first.inputFiles() == again.inputFiles()
+    copy = tmp_path / "tables"
+    shutil.copytree(tiny_dir, copy)
+    other = jobs.merged_table(spark, str(copy))
+    assert set(other.inputFiles()).isdisjoint(first.inputFiles())
+    assert sorted(map(tuple, other.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)

@@ -4,7 +4,9 @@ holds the raw parquet tables, and returns its result as a DataFrame.
 Jobs that the flows describe as written (cleaned, merged and prediction
 tables, exported files) write below a fresh folder of the session's shared
 work folder (``spark.checkpoint.dir``) and return what they read back, which
-also cuts the lineage of the later steps.
+also cuts the lineage of the later steps. The cleaned and merged tables are
+written once per set of input files and reused by later jobs of the session
+(see :func:`cleaned_tables`).
 """
 
 from __future__ import annotations

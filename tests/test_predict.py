@@ -101,3 +101,15 @@ def test_prediction_does_not_depend_on_partitioning(spark):
     b = recommend.predict_ratings(recommend.Inputs(tgt.repartition(7), hist.repartition(5),
                                                    corpus.repartition(3))).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_sampled_predictions_match_rules(spark, tiny_merged):
+    inp = recommendation.sampled_inputs(tiny_merged, seed=7, n_old=300, n_new=60)
+    targets = [r.asDict() for r in inp.targets.collect()]
+    corpus = [r.asDict() for r in inp.corpus.collect()]
+    pool = {r["isbn"] for r in inp.pool.collect()}
+    history = [r.asDict() for r in inp.history.collect()]
+    assert len(targets) <= 60 and len(pool) > 0
+    got = recommend.predict_ratings(inp).collect()
+    want = brute.predict(targets, history, corpus, pool=pool)
+    _compare(got, want)

@@ -426,6 +426,16 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.data_quality_report(src.books, src.users, src.ratings, c.books, c.users, c.ratings)
 
 
+def data_quality_report_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data-quality report split by cohort, since each cohort is cleaned
+    on its own and their issues differ: cohort, table, check, stage, n."""
+    src = _src(spark, tables_dir)
+    c = cleaned_tables(spark, tables_dir)
+    report = reports.data_quality_report(src.books, src.users, src.ratings, c.books, c.users, c.ratings,
+                                         by=["cohort"])
+    return report.where(F.col("check") != "missing_cohort").select("cohort", "table", "check", "stage", "n")
+
+
 # --- aggregations ------------------------------------------------------------
 
 def ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:

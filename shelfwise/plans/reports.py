@@ -10,8 +10,10 @@ from shelfwise.operators.repair import integer_or_null, is_integer_text, isbn_ok
 
 
 def table_checks(df: DataFrame, table: str, stage: str, isbn: str | None = None,
-                 rating: str | None = None, year: str | None = None) -> DataFrame:
-    """One aggregate pass computing every check that applies to the table."""
+                 rating: str | None = None, year: str | None = None,
+                 by: list[str] | None = None) -> DataFrame:
+    """One aggregate pass computing every check that applies to the table,
+    per group of ``by`` when given (the group columns lead the output)."""
     checks: list[tuple[str, F.Column]] = [("rows", F.count(F.lit(1)))]
     checks += [(f"missing_{c}", F.count_if(is_missing(df, c))) for c in df.columns]
     if isbn:
@@ -24,22 +26,26 @@ def table_checks(df: DataFrame, table: str, stage: str, isbn: str | None = None,
     if year:
         cls = year_class(F.col(year).cast("string"))
         checks += [(f"year_{c}", F.count_if(cls == c)) for c in YEAR_CLASSES]
-    wide = df.agg(*[agg.alias(f"_c{i}") for i, (_, agg) in enumerate(checks)])
-    return wide.select(F.inline(F.array(*[
+    aggs = [agg.alias(f"_c{i}") for i, (_, agg) in enumerate(checks)]
+    wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    return wide.select(*(by or []), F.inline(F.array(*[
         F.struct(F.lit(table).alias("table"), F.lit(name).alias("check"), F.lit(stage).alias("stage"),
                  F.col(f"_c{i}").cast("bigint").alias("n"))
         for i, (name, _) in enumerate(checks)])))
 
 
 def data_quality_report(raw_books: DataFrame, raw_users: DataFrame, raw_ratings: DataFrame,
-                        books: DataFrame, users: DataFrame, ratings: DataFrame) -> DataFrame:
+                        books: DataFrame, users: DataFrame, ratings: DataFrame,
+                        by: list[str] | None = None) -> DataFrame:
+    """Checks of the raw and cleaned tables side by side, optionally per group
+    (such as the cohort)."""
     parts = [
-        table_checks(raw_books, "books", "raw", isbn="isbn", year="year"),
-        table_checks(raw_users, "users", "raw"),
-        table_checks(raw_ratings, "ratings", "raw", isbn="isbn", rating="rating"),
-        table_checks(books, "books", "clean", isbn="isbn", year="year"),
-        table_checks(users, "users", "clean"),
-        table_checks(ratings, "ratings", "clean", isbn="isbn", rating="rating"),
+        table_checks(raw_books, "books", "raw", isbn="isbn", year="year", by=by),
+        table_checks(raw_users, "users", "raw", by=by),
+        table_checks(raw_ratings, "ratings", "raw", isbn="isbn", rating="rating", by=by),
+        table_checks(books, "books", "clean", isbn="isbn", year="year", by=by),
+        table_checks(users, "users", "clean", by=by),
+        table_checks(ratings, "ratings", "clean", isbn="isbn", rating="rating", by=by),
     ]
     out = parts[0]
     for p in parts[1:]:

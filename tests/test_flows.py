@@ -76,3 +76,13 @@ def test_cleaned_tables_are_reused_until_an_input_changes(spark, tiny_dir, tmp_p
     other = jobs.merged_table(spark, str(copy))
     assert set(other.inputFiles()).isdisjoint(first.inputFiles())
     assert sorted(map(tuple, other.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+
+
+def test_quality_report_by_cohort_adds_up(spark, tiny_dir):
+    total = {(r["table"], r["check"], r["stage"]): r["n"] for r in jobs.data_quality_report(spark, tiny_dir).collect()}
+    split = Counter()
+    for r in jobs.data_quality_report_by_cohort(spark, tiny_dir).collect():
+        assert r["cohort"] in ("old", "new")
+        split[(r["table"], r["check"], r["stage"])] += r["n"]
+    assert {k: v for k, v in total.items() if k[1] != "missing_cohort"} == dict(split)
+    assert total[("ratings", "rows", "raw")] == spark.read.parquet(f"{tiny_dir}/ratings_raw.parquet").count()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import recommend
+from shelfwise.operators.recommend import predict_ratings as recommend_ratings
 from shelfwise.operators.repair import drop_missing, sample_exact
 
 HISTORY_SAMPLE = 5000
@@ -41,3 +42,19 @@ def sample_cohorts(merged: DataFrame, seed: int, n_old: int = HISTORY_SAMPLE,
     old_s = sample_exact(merged.where(F.col("cohort") == "old"), n_old, seed)
     new_s = sample_exact(merged.where(F.col("cohort") == "new"), n_new, seed)
     return old_s.unionByName(new_s)
+
+
+def recommend_from_cohorts(old_merged: DataFrame, new_merged: DataFrame, n_old: int | None = None,
+              n_new: int | None = None, seed: int = 1375531, **options) -> DataFrame:
+    """From the merged tables of the two cohorts to one prediction per titled
+    target row. With ``n_old`` and ``n_new`` the run works on seeded exact
+    samples of that size, as the default run of the original project does;
+    without them it uses every row. ``options`` go to
+    :func:`shelfwise.operators.recommend.predict_ratings` (k, metric, unit,
+    distinct)."""
+    merged = old_merged.unionByName(new_merged)
+    if n_old is None and n_new is None:
+        inp = inputs_from_merged(merged)
+    else:
+        inp = sampled_inputs(merged, seed, n_old or HISTORY_SAMPLE, n_new or TARGET_SAMPLE)
+    return recommend_ratings(inp, **options)

@@ -113,3 +113,13 @@ def test_sampled_predictions_match_rules(spark, tiny_merged):
     got = recommend.predict_ratings(inp).collect()
     want = brute.predict(targets, history, corpus, pool=pool)
     _compare(got, want)
+
+
+def test_recommend_from_cohort_tables(spark, tiny_merged):
+    old = tiny_merged.where("cohort = 'old'")
+    new = tiny_merged.where("cohort = 'new'")
+    full = recommendation.recommend_from_cohorts(old, new).collect()
+    direct = recommend.predict_ratings(recommendation.inputs_from_merged(tiny_merged)).collect()
+    assert sorted(map(tuple, full), key=str) == sorted(map(tuple, direct), key=str)
+    sampled = recommendation.recommend_from_cohorts(old, new, n_old=200, n_new=30, seed=3).collect()
+    assert len(sampled) <= 30

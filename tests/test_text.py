@@ -10,6 +10,7 @@ from shelfwise.functions.numbers import spell_integer
 from shelfwise.functions.porter import stem
 from shelfwise.operators import names, titles
 
+# Stop words, lemmas, names and titles below are made up for the tests.
 STOP = ["a", "an", "and", "in", "it", "of", "on", "the", "to", "s", "t", "by"]
 LEXICON = {"cats": "cat", "dogs": "dog", "stories": "story"}
 

@@ -9,6 +9,8 @@ from shelfwise.sources import catalog, csv, tables
 
 
 def test_csv_round_trip_keeps_odd_text(spark):
+    # Made-up reader rows with odd text: accents, quotes, commas, a line
+    # break, empty text beside NULL, and a repeated row.
     rows = [(1, "São Paulo", ' say "hi" ', "a,b", 30, "old"),
             (2, "", None, "line\nbreak", None, "new"),
             (2, "", None, "line\nbreak", None, "new"),

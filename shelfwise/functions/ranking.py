@@ -3,7 +3,10 @@
 The rows are range-partitioned and sorted within partitions (a distributed
 sort); each partition's row count is a tiny aggregate read back to the
 driver, and a row's position is its partition's offset plus its index
-within the partition.
+within the partition. The sorted partitions are checkpointed to the shared
+work folder first: range bounds come from sampling, and a recomputed input
+whose rows arrive in another order could be sampled differently, so the
+counts and the positions must be read from the same partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import ensure_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -18,9 +23,9 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(n, *order)
-                      .sortWithinPartitions(*order)
-                      .withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    sorted_df = (fixed.withColumn("_pid", F.spark_partition_id())
                       .withColumn("_mid", F.monotonically_increasing_id()))
     counts = sorted_df.groupBy("_pid").count().collect()
     offsets: dict[int, int] = {}

@@ -58,6 +58,15 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared work folder."""
+    path = work_dir(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the work folder for one run of one job."""
     base = work_dir(spark)

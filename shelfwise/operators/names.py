@@ -138,7 +138,10 @@ def publisher_token_frequencies(df: DataFrame, col: str = "publisher", group: st
     stats = (toks.groupBy(group, "token")
                  .agg(F.count(F.lit(1)).alias("n"),
                       F.min(F.struct(F.col(key).alias("k"), F.col("pos").alias("p"))).alias("first")))
-    ranked = positions_within(stats, [group], [F.desc("n"), F.col("first.k"), F.col("first.p")], "rank")
+    # The token itself breaks the rare tie of two tokens first seen at the
+    # same (key, position) of two different rows of one key.
+    ranked = positions_within(stats, [group], [F.desc("n"), F.col("first.k"), F.col("first.p"), F.col("token")],
+                              "rank")
     return ranked.select(group, "token", "n", F.col("first.k").alias(f"first_{key}"),
                          F.col("first.p").cast("int").alias("first_pos"), F.col("rank").cast("int"))
 
@@ -159,7 +162,7 @@ def canonicalize_publishers(df: DataFrame, col: str = "publisher", group: str =
     name_tokens = names.select(group, "_name", F.explode(tx.tokens(F.col("_name"))).alias("token"))
     best = (name_tokens.join(stats, [group, "token"])
             .groupBy(group, "_name")
-            .agg(F.min_by("token", F.struct(-F.col("n"), F.col("first.k"), F.col("first.p")))
+            .agg(F.min_by("token", F.struct(-F.col("n"), F.col("first.k"), F.col("first.p"), F.col("token")))
                   .alias("_canon"))
             .withColumnRenamed(group, "_group"))
     cond = F.col(group).eqNullSafe(F.col("_group")) & (F.col(col) == F.col("_name"))

@@ -34,7 +34,7 @@ FROM no_stop_words
     SELECT DISTINCT cohort, publisher FROM normalized WHERE publisher IS NOT NULL
 ), best AS (
     SELECT names.cohort, names.publisher,
-           arg_min(stats.token, {'n': -stats.n, 'k': stats.first.k, 'p': stats.first.p}) AS canon
+           arg_min(stats.token, {'n': -stats.n, 'k': stats.first.k, 'p': stats.first.p, 't': stats.token}) AS canon
     FROM names, unnest(regexp_extract_all(names.publisher, '\S+')) AS u(token)
     JOIN stats ON stats.cohort = names.cohort AND stats.token = u.token
     GROUP BY names.cohort, names.publisher

@@ -32,5 +32,5 @@ FROM no_stop_words
     FROM tokens GROUP BY cohort, token
 )
 SELECT cohort, token, n::BIGINT AS n, first.k AS first_isbn, first.p::INTEGER AS first_pos,
-       (row_number() OVER (PARTITION BY cohort ORDER BY n DESC, first.k, first.p))::INTEGER AS rank
+       (row_number() OVER (PARTITION BY cohort ORDER BY n DESC, first.k, first.p, token))::INTEGER AS rank
 FROM stats

@@ -79,11 +79,14 @@ def delete_words(col: Column, words: list[str]) -> Column:
 
 
 def drop_listed(arr: Column, words: list[str]) -> Column:
-    """Drop tokens equal to one of ``words``; order and repeats kept."""
+    """Drop tokens equal to one of ``words``; order and repeats kept.
+
+    ``isin`` over a literal list becomes a hash-set lookup in the plan, which
+    is cheaper than scanning a literal array for every token.
+    """
     if not words:
         return arr
-    listed = F.array(*[F.lit(w) for w in words])
-    return F.filter(arr, lambda t: ~F.array_contains(listed, t))
+    return F.filter(arr, lambda t: ~t.isin(list(words)))
 
 
 def remove_stopwords_text(col: Column, stopwords: list[str]) -> Column:

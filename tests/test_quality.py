@@ -25,3 +25,14 @@ def test_isbn_audit_flags_lower_case_x_and_missing(spark):
                                 ("12345 6789",), ("B00ABCDEFG",)], "isbn string")
     got = sorted((r["isbn"] or "", r["n_chars"]) for r in quality.audit_isbn_format(df, "t").collect())
     assert got == sorted([("123456789x", 10), ("", None), ("12345 6789", 10), ("B00ABCDEFG", 10)])
+
+
+def test_high_predictions_round_and_order(spark):
+    from shelfwise.operators import evaluate
+    rows = [(1, 1, "a", 9, 8.0), (2, 1, "b", None, 8.0), (3, 2, "c", 10, 8.0), (4, 2, "d", 3, 7.9999999999),
+            (5, 3, "e", 7, 7.99), (6, 3, "f", 5, 9.5), (6, 3, "f", 5, 9.5)]
+    pred = spark.createDataFrame(rows, "rating_id long, user_id long, isbn string, rating int, predicted_rating double")
+    got = [(r["rating_id"], r["position"]) for r in evaluate.high_predictions(pred).orderBy("position").collect()]
+    assert got == [(6, 1), (6, 2), (3, 3), (1, 4), (2, 5), (4, 6)]
+    top = [(r["isbn"], r["n_high"], r["rank"]) for r in evaluate.top_recommended_books(pred).orderBy("rank").collect()]
+    assert top == [("f", 2, 1), ("a", 1, 2), ("b", 1, 3), ("c", 1, 4), ("d", 1, 5)]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import mixing, sharding
+from shelfwise.llm import langid, mixing, pii, sharding
 from shelfwise.llm.corpus import read_corpus
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -32,3 +32,30 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         sharding.shard_for(F.col("doc_id"), [1.0] * (SHARDS + 1)).alias("grown_shard"))
     return sharding.with_slots(placed).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of all documents. Three quarters of them, by a
+    checksum of doc_id, may teach the model; the rest is held out."""
+    docs = read_corpus(spark, tables_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    model = langid.learn(docs.filter(~F.col("held_out")))
+    return langid.identify(docs, model, ["doc_id", "held_out"])
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and a digest of the spans that
+    follow a fixed format, and all spans that were found."""
+    docs = read_corpus(spark, tables_dir)
+    found = pii.find_spans(docs, pii.learn(docs), ["doc_id"])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(k) for k in pii.KINDS],
+                        F.sha2(listed("base_spans").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))

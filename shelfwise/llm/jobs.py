@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import langid, mixing, pii, sharding
+from shelfwise.llm import langid, minhash, mixing, pii, sharding
 from shelfwise.llm.corpus import read_corpus
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -59,3 +59,9 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k) for k in pii.KINDS],
                         F.sha2(listed("base_spans").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose sets of two-word shingles overlap by 80 % or
+    more, directly or through others, and keep one of each group."""
+    return minhash.near_duplicates(read_corpus(spark, tables_dir), size=2, threshold=0.8)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import langid, minhash, mixing, pii, sharding
+from shelfwise.llm import langid, minhash, mixing, pii, repeats, sharding
 from shelfwise.llm.corpus import read_corpus
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -65,3 +65,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose sets of two-word shingles overlap by 80 % or
     more, directly or through others, and keep one of each group."""
     return minhash.near_duplicates(read_corpus(spark, tables_dir), size=2, threshold=0.8)
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte of all documents that lies in a repeated 400-byte string."""
+    return repeats.without_repeats(read_corpus(spark, tables_dir), ["doc_id"]).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

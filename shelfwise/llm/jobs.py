@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import langid, minhash, mixing, pii, repeats, sharding
+from shelfwise.llm import langid, merkle, minhash, mixing, pii, repeats, sharding
 from shelfwise.llm.corpus import read_corpus
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -71,3 +71,9 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte of all documents that lies in a repeated 400-byte string."""
     return repeats.without_repeats(read_corpus(spark, tables_dir), ["doc_id"]).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint all documents, and compare each with an edited version of
+    itself and with the next document."""
+    return merkle.compare_with_edits(read_corpus(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import langid, merkle, minhash, mixing, pii, repeats, sharding
+from shelfwise.llm import langid, merkle, minhash, mixing, pii, repeats, sharding, tiling
 from shelfwise.llm.corpus import read_corpus
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -77,3 +77,9 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint all documents, and compare each with an edited version of
     itself and with the next document."""
     return merkle.compare_with_edits(read_corpus(spark, tables_dir))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents that hold most of a benchmark item, with the item, the share
+    of its words that was found, and in how many passages."""
+    return tiling.contaminated(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import langid, merkle, minhash, mixing, pii, repeats, sharding, tiling
+from shelfwise.llm import langid, lines, merkle, minhash, mixing, pii, rendering, repeats, sharding, tiling
 from shelfwise.llm.corpus import read_corpus
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -83,3 +83,13 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents that hold most of a benchmark item, with the item, the share
     of its words that was found, and in how many passages."""
     return tiling.contaminated(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of all documents that repeat, exactly or nearly, an earlier line of the corpus."""
+    return lines.repeated_lines(read_corpus(spark, tables_dir)).withColumn("n_removed", F.size("removed"))
+
+
+def render_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and visible text of all web pages, laid out as a browser shows them."""
+    return rendering.render_pages(read_corpus(spark, tables_dir, "pages"))

@@ -191,16 +191,33 @@ def _links(docs: DataFrame, nodes: DataFrame, size: int, threshold: float) -> Da
     return compared.filter("linked").select(F.col("leader").alias("a"), F.col("node").alias("b")).unionByName(more)
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """doc_id, n_shingles, component_id (the least doc_id of the near-duplicates
-    that links lead to) and kept (true for that document) of every row."""
+def _components(docs: DataFrame, size: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """key, doc_id, n_shingles and component of every row (none without words), and
+    the document that each component keeps: component, first (doc_id, key)."""
     signed = written(_signed(docs, size), "signatures")
     nodes = written(signed.filter("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.first("bands").alias("bands")), "nodes")
     components = connected_components(_links(docs, nodes, size, threshold))
     placed = (signed.select("key", "doc_id", "n_shingles", "node").join(components, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    names = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(names, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+              .withColumn("component", F.coalesce("component", "node")).drop("node"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    return placed, placed.filter("component is not null").groupBy("component").agg(least.alias("first"))
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """doc_id, n_shingles, component_id (the least doc_id of the near-duplicates
+    that links lead to) and kept (true for that document) of every row."""
+    placed, kept = _components(docs, size, threshold)
+    named = placed.join(kept, "component", "left").withColumn(
+        "component_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")))
     return named.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def keep_one(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The documents without near-duplicates of another one. Rows that repeat a kept
+    doc_id go too; documents without words all stay."""
+    placed, kept = _components(docs, size, threshold)
+    keys = written(kept.select("first.key").unionByName(placed.filter("component is null").select("key")), "kept")
+    keyed = docs.withColumn("_key", _key()).join(keys.withColumnRenamed("key", "_key"), "_key", "left_semi")
+    return keyed.dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -198,8 +198,9 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     sizes = wholes.groupBy("gram").agg(F.count("*").alias("variants"))
     buckets = written(wholes.join(sizes, "gram").filter("n > 1 or variants > 1"), "buckets")
 
-    settled = runs.join(buckets.filter("n > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select(
-        "key", "start", (F.col("start") + F.col("more") + LENGTH).alias("end")).distinct()
+    # A run's hash covers its gram, so it is enough to find the run again.
+    settled = runs.drop("gram").join(buckets.filter("n > 1").select("whole"), "whole", "left_semi").select(
+        "key", "start", (F.col("start") + F.col("more") + LENGTH).alias("end"))
     asked = buckets.filter("variants > 1").select("gram", "variants", "one.*")
     found = settled.unionByName(_refine(_with_bytes(texts, asked.filter(F.col("variants") <= CROWDED))))
     crowded = asked.filter(F.col("variants") > CROWDED)

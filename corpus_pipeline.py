@@ -28,7 +28,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     if not model.languages:
         return docs
     known = (F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
-    return langid.identify(docs, model).filter(known).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return langid.identify(rows, model, ["document"]).filter(known).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

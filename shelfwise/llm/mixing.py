@@ -144,7 +144,7 @@ def mix_documents(docs: DataFrame, weights: list[float], max_repeats: float = 3.
     like any other row of its source.
     """
     plan = plan_for(sized_documents(docs), weights, max_repeats)
-    drawn = docs.withColumn("draw", draw(F.col("doc_id"), F.col("text")))
+    drawn = docs.select(F.struct("*").alias("document"), "source", draw(F.col("doc_id"), F.col("text")).alias("draw"))
     taken = with_copies(drawn, plan).filter(F.col("times") > 0)
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))).alias("copy")
+    return taken.select("document", copies).select("document.*")

@@ -1,4 +1,4 @@
-"""English cardinal words for digit tokens, as a Spark expression.
+"""English cardinal words for digit tokens of any length.
 
 Spelling follows the common English style: a hyphen between tens and units
 (written here as a space, since hyphens split tokens), "and" before a final
@@ -9,8 +9,12 @@ and on.  1999 -> "one thousand nine hundred and ninety nine",
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Number words below twenty, and the tens from twenty to ninety.
 ONES = ("zero one two three four five six seven eight nine ten eleven twelve thirteen "
@@ -19,8 +23,24 @@ TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
 # Short-scale names of 1000**k for k = 1, 2, ...
 SCALES = ("thousand million billion trillion quadrillion quintillion sextillion "
           "septillion octillion nonillion decillion").split()
-
-MAX_DIGITS = 3 * (len(SCALES) + 1)
+# Latin parts of the later names: units, tens and hundreds from 0 to 9.
+LATIN = [" un duo tre quattuor quin sex septen octo novem".split(" "),
+         " dec vigint trigint quadragint quinquagint sexagint septuagint octogint nonagint".split(" "),
+         " cent ducent trecent quadringent quingent sescent septingent octingent nongent".split(" ")]
+
+
+def scale_name(k: int) -> str:
+    """The short-scale name of 1000**k, k from 1."""
+    if k <= len(SCALES):
+        return SCALES[k - 1]
+    name, n = "on", k - 1
+    while n:
+        n, part = divmod(n, 1000)
+        units, tens, hundreds = part % 10, part // 10 % 10, part // 100
+        vowel = "i" if hundreds and tens else ""
+        latin = LATIN[0][units] + LATIN[1][tens] + vowel + LATIN[2][hundreds]
+        name = (latin or "n") + "illi" + name
+    return name
 
 
 def words_below_thousand(n: int) -> str:
@@ -34,70 +54,27 @@ def words_below_thousand(n: int) -> str:
     return ONES[hundreds] + " hundred" + (" and " + words_below_thousand(rest) if rest else "")
 
 
-def spell_integer(value: int) -> str:
-    """Python form of the same rule, used to build tables and in tests."""
-    if value == 0:
+def spell_digits(digits: str) -> str:
+    """Words for a text of ASCII digits; leading zeros are ignored."""
+    digits = digits.lstrip("0")
+    if not digits:
         return "zero"
-    groups = []
-    scale = 0
-    while value:
-        value, g = divmod(value, 1000)
-        groups.append((g, scale))
-        scale += 1
-    parts = [(g, s) for g, s in reversed(groups) if g]
-    texts = [words_below_thousand(g) + (" " + SCALES[s - 1] if s else "") for g, s in parts]
-    if len(texts) == 1:
-        return texts[0]
-    last_g, last_s = parts[-1]
-    joiner = " and " if last_s == 0 and last_g < 100 else " "
-    return " ".join(texts[:-1]) + joiner + texts[-1]
-
-
-def _group_words(g: Column) -> Column:
-    """Words for 0 < g < 1000 from the ones and tens lists."""
-    ones = F.array(*[F.lit(w) for w in ONES])
-    tens = F.array(*[F.lit(w) for w in TENS])
-    h = F.floor(g / 100).cast("int")
-    r = g % 100
-    rest = F.when(r < 20, F.element_at(ones, r + 1)).otherwise(
-        F.concat_ws(" ", F.element_at(tens, F.floor(r / 10).cast("int") - 1),
-                    F.when(r % 10 > 0, F.element_at(ones, r % 10 + 1))))
-    return F.concat_ws(" ",
-                       F.when(h > 0, F.concat(F.element_at(ones, h + 1), F.lit(" hundred"))),
-                       F.when((h > 0) & (r > 0), F.lit("and")),
-                       F.when(r > 0, rest))
-
-
-def spell_digits(token: Column) -> Column:
-    """Words for a token made only of ASCII digits (leading zeros ignored).
-
-    Built without lambda functions: the
-    digits are left-padded to a fixed width, each three-digit group is its
-    own expression, and absent groups are dropped with ``array_compact``.
-    Tokens longer than the largest scale word allows are returned unchanged.
-    """
-    s = F.regexp_replace(token, "^0+", "")
-    padded = F.lpad(s, MAX_DIGITS, "0")
-    n_groups = len(SCALES) + 1
-
-    def group(g: int) -> Column:
-        # The g-th group of three digits counted from the right.
-        return F.substring(padded, MAX_DIGITS - 3 * g - 2, 3).cast("int")
-
-    parts = []
-    for g in range(n_groups - 1, 0, -1):
-        parts.append(F.when(group(g) > 0, F.concat(_group_words(group(g)), F.lit(" " + SCALES[g - 1]))))
-    units = group(0)
-    # "and" joins a final part below one hundred to a larger number.
-    units_text = F.when(units > 0, F.concat(F.when((F.length(s) > 3) & (units < 100), F.lit("and ")).otherwise(F.lit("")),
-                                            _group_words(units)))
-    body = F.array_join(F.array_compact(F.array(*parts, units_text)), " ")
-    return (F.when(s == "", F.lit("zero"))
-             .when(F.length(s) > MAX_DIGITS, token)
-             .otherwise(body))
-
-
-def spell_number_tokens(arr: Column) -> Column:
-    """Replace each all-digit token by its words (which may be several tokens)."""
-    spelled = F.transform(arr, lambda t: F.when(t.rlike("^[0-9]+$"), spell_digits(t)).otherwise(t))
-    return F.flatten(F.transform(spelled, lambda t: F.split(t, " ")))
+    digits = digits.zfill(-(-len(digits) // 3) * 3)
+    groups = [int(digits[i:i + 3]) for i in range(0, len(digits), 3)]
+    words = [words_below_thousand(g) + " " + scale_name(k)
+             for k, g in zip(range(len(groups) - 1, 0, -1), groups) if g]
+    if last := groups[-1]:
+        words.append(("and " if words and last < 100 else "") + words_below_thousand(last))
+    return " ".join(words)
+
+
+def _spell_all(tokens: pd.Series) -> pd.Series:
+    return tokens.map(lambda t: spell_digits(t) if t.isascii() and t.isdecimal() else t, na_action="ignore")
+
+
+# Digit tokens become their words, separated by spaces; other tokens stay.
+spelled_token = F.pandas_udf(_spell_all, T.StringType())
+
+# Ship this module's code with the UDF, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,8 +5,7 @@ no guard for short words, step 2 maps "abli" to "able", and there is no
 "logi" rule.  So "one" stems to "on", "cats" to "cat", "twenty" to "twenti".
 
 The stemmer is a pure function of one token.  Spark applies it through an
-Arrow-batched pandas UDF to token arrays; results are memoised within each Arrow
-batch, since a corpus has far fewer distinct tokens than token occurrences.
+Arrow-batched pandas UDF to a column of distinct tokens.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,29 +31,26 @@ STEP4 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment
          "ion", "ou", "ism", "ate", "iti", "ous", "ive", "ize"]
 
 
+def _consonants(word: str) -> list[bool]:
+    """Whether each letter is a consonant, in one pass."""
+    out: list[bool] = []
+    for ch in word:
+        out.append(not out or not out[-1] if ch == "y" else ch not in _VOWELS)
+    return out
+
+
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    return _consonants(word[:i + 1])[i]
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        cons = _is_consonant(stem, i)
-        if cons and prev_vowel:
-            m += 1
-        prev_vowel = not cons
-    return m
+    consonants = _consonants(stem)
+    return sum(now and not before for before, now in zip(consonants, consonants[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(word: str) -> bool:
@@ -136,25 +131,12 @@ def stem(word: str) -> str:
     return w
 
 
-def _stem_arrays(arrays: pd.Series) -> pd.Series:
-    memo: dict[str, str] = {}
-
-    def one(token: str) -> str:
-        out = memo.get(token)
-        if out is None:
-            out = memo[token] = stem(token)
-        return out
+def _stem_all(tokens: pd.Series) -> pd.Series:
+    return tokens.map(stem, na_action="ignore")
 
-    return arrays.map(lambda a: None if a is None else [one(t) for t in a])
 
-
-stem_array_udf = F.pandas_udf(_stem_arrays, T.ArrayType(T.StringType()))
+stem_token = F.pandas_udf(_stem_all, T.StringType())
 
 # Ship this module's code with the UDF, so Python workers need not have the
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def stem_tokens(arr: Column) -> Column:
-    """Porter stem of each token of an array column."""
-    return stem_array_udf(arr)

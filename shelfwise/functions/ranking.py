@@ -44,24 +44,18 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     return sorted_df.withColumn(name, pos).drop("_pid", "_mid")
 
 
-def positions_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank",
-                     max_groups: int = 10_000) -> DataFrame:
+def positions_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Dense 1-based positions in ``order`` that restart in each group.
 
     For tables with a few large groups (cohorts), where a window partitioned
     by the group would sort each group in one task: the rows are numbered
-    in one distributed order (group first), and each group's first position,
-    a tiny aggregate read back through a bounded read, is subtracted.
+    in one distributed order (group first), and each group's first position
+    is joined and subtracted.
     """
-    from shelfwise.functions.lookup import collect_bounded
-
     keys = [F.col(c).asc_nulls_first() for c in group_cols]
     ranked = global_positions(df, keys + list(order), "_gpos")
-    starts = collect_bounded(ranked.groupBy(*group_cols).agg(F.min("_gpos").alias("_start")), max_groups)
-    start = F.lit(None).cast("bigint")
-    for row in starts:
-        match = F.lit(True)
-        for c in group_cols:
-            match = match & F.col(c).eqNullSafe(F.lit(row[c]))
-        start = F.when(match, F.lit(row["_start"]).cast("bigint")).otherwise(start)
-    return ranked.withColumn(name, F.col("_gpos") - start + 1).drop("_gpos")
+    starts = ranked.groupBy(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)]).agg(
+        F.min("_gpos").alias("_start"))
+    same = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group_cols)]
+    return (ranked.join(starts, same).withColumn(name, F.col("_gpos") - F.col("_start") + 1)
+            .drop("_gpos", "_start", *[f"_g{i}" for i in range(len(group_cols))]))

@@ -46,8 +46,8 @@ def punctuation_to_spaces(col: Column) -> Column:
 
 
 def tokens(col: Column) -> Column:
-    """Split on white space; empty pieces are dropped. NULL stays NULL."""
-    return F.regexp_extract_all(col, F.lit(r"\S+"), 0)
+    """Split on white space, Unicode's included. NULL stays NULL."""
+    return F.regexp_extract_all(col, F.lit(r"(?U)\S+"), 0)
 
 
 def join_tokens(arr: Column) -> Column:
@@ -66,9 +66,9 @@ def collapse_spaces(col: Column) -> Column:
 
 def delete_brackets(col: Column, square: bool = True) -> Column:
     """Delete from the first '(' to the last ')' (and likewise for '[...]')."""
-    out = F.regexp_replace(col, r"\(.*\)", "")
+    out = F.regexp_replace(col, r"(?s)\(.*\)", "")
     if square:
-        out = F.regexp_replace(out, r"\[.*\]", "")
+        out = F.regexp_replace(out, r"(?s)\[.*\]", "")
     return out
 
 
@@ -78,31 +78,5 @@ def delete_words(col: Column, words: list[str]) -> Column:
     return F.regexp_replace(col, pattern, "")
 
 
-def drop_listed(arr: Column, words: list[str]) -> Column:
-    """Drop tokens equal to one of ``words``; order and repeats kept.
-
-    ``isin`` over a literal list becomes a hash-set lookup in the plan, which
-    is cheaper than scanning a literal array for every token.
-    """
-    if not words:
-        return arr
-    return F.filter(arr, lambda t: ~t.isin(list(words)))
-
-
-def remove_stopwords_text(col: Column, stopwords: list[str]) -> Column:
-    """Split on white space, drop stop words, join with single spaces."""
-    return join_tokens(drop_listed(tokens(col), stopwords))
-
-
-def map_tokens(arr: Column, mapping: dict[str, str]) -> Column:
-    """Replace tokens found in ``mapping``; others stay."""
-    if not mapping:
-        return arr
-    keys = sorted(mapping)
-    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                               F.array(*[F.lit(mapping[k]) for k in keys]))
-    return F.transform(arr, lambda t: F.coalesce(F.try_element_at(lookup, t), t))
-
-
 def empty_to_null(col: Column) -> Column:
     return F.nullif(col, F.lit(""))

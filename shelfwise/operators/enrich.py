@@ -44,20 +44,23 @@ def repaired_year(year_text: Column, hi: int = 2024) -> tuple[Column, Column]:
     Status: ok, repaired, non_integer, lookup_failed (no usable reply),
     no_date (no date field), empty_date, bad_date. Failed repairs give NULL.
     """
-    year = parse_year(year_text)
-    needs = (year == 0) | (year > hi)
+    text = tx.strip(year_text)
+    digits = F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
+    # As a double, so that a year too long for an int still counts as one.
+    number = text.try_cast("double")
+    needs = (number == 0) | (number > hi)
     date = F.col("reply_date_published")
     head = F.substring(date, 1, 4)
     head_ok = head.rlike(r"^[0-9]+\z")
-    status = (F.when(year.isNull(), "non_integer")
+    status = (F.when(~digits, "non_integer")
                .when(~needs, "ok")
                .when(~_usable(), "lookup_failed")
                .when(date.isNull(), "no_date")
                .when(date == "", "empty_date")
                .when(head_ok, "repaired")
                .otherwise("bad_date"))
-    value = (F.when(year.isNull(), F.lit(None).cast("int"))
-              .when(~needs, year)
+    value = (F.when(~digits, F.lit(None).cast("int"))
+              .when(~needs, text.try_cast("int"))
               .when(_usable() & date.isNotNull() & (date != "") & head_ok, head.try_cast("int")))
     return value, status
 

@@ -13,8 +13,6 @@ computed once per distinct title and documents carry a multiplicity ``m``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,10 +56,6 @@ def title_vectors(docs: DataFrame, unit: str = "row", text: str = "title") -> Da
     return raw.select(text, "term", (F.col("_w") / norm).alias("weight"))
 
 
-def idf_value(n_docs: float, df: float) -> float:
-    return math.log((1.0 + n_docs) / (1.0 + df)) + 1.0
-
-
 def title_tfidf(rows: DataFrame, unit: str = "row") -> DataFrame:
     """Per document (isbn, title) its term weights; with ``unit='row'`` also
     ``m``, the number of rows that are this document."""

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text as tx
-from shelfwise.functions.lookup import collect_bounded
 from shelfwise.functions.ranking import positions_within
+from shelfwise.operators.tokens import rewrite_tokens, without_words
 
 
 # --- places -----------------------------------------------------------------
@@ -22,54 +22,39 @@ def normalize_locations(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: normalize_location(F.col(c)) for c in cols})
 
 
-def country_alias_expr(col: Column, aliases: DataFrame, max_aliases: int = 10_000) -> Column:
+def standardize_countries(df: DataFrame, col: str, aliases: DataFrame,
+                          out: str | None = None) -> DataFrame:
     """Canonical country of a normalised country text, or NULL.
 
-    An equal plain alias wins; otherwise the regular-expression alias found
-    anywhere in the text with the lowest priority (ties: alias text). The
-    alias table is a fixed reference table, read once (bounded) and compiled
-    into one lookup map and one CASE expression.
+    An equal plain alias wins (of repeated ones the least country); otherwise the
+    regular-expression alias found anywhere in the text with the lowest priority
+    (ties: alias text). Plain aliases are joined. The patterns, written by hand, are
+    tried in their order on each distinct text.
     """
-    rows = collect_bounded(aliases.select("alias", "is_regex", "country", "priority"), max_aliases)
-    plain = sorted((r["alias"], r["country"]) for r in rows if not r["is_regex"])
-    regex = sorted(((r["priority"], r["alias"], r["country"]) for r in rows if r["is_regex"]),
-                   key=lambda t: (t[0] is None, t[0], t[1]))
-    exact = None
-    if plain:
-        lookup = F.map_from_arrays(F.array(*[F.lit(a) for a, _ in plain]),
-                                   F.array(*[F.lit(c) for _, c in plain]))
-        exact = F.try_element_at(lookup, col)
-    found = None
-    for _, pattern, country in regex:
-        cond = col.rlike(pattern)
-        found = F.when(cond, F.lit(country)) if found is None else found.when(cond, F.lit(country))
-    parts = [p for p in (exact, found) if p is not None]
-    if not parts:
-        return F.lit(None).cast("string")
-    return F.coalesce(*parts)
-
-
-def standardize_countries(df: DataFrame, col: str, aliases: DataFrame,
-                          out: str | None = None) -> DataFrame:
-    return df.withColumn(out or col, country_alias_expr(F.col(col), aliases))
+    texts = df.select(F.col(col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    plain = aliases.where(~F.col("is_regex")).groupBy(F.col("alias").alias("_text")).agg(
+        F.min("country").alias("_equal"))
+    found = F.lit(None).cast("string")
+    patterns = aliases.where("is_regex").orderBy(F.asc_nulls_last("priority"), "alias", "country")
+    for row in reversed(patterns.select("alias", "country").collect()):
+        found = F.when(F.col("_text").rlike(row["alias"]), F.lit(row["country"])).otherwise(found)
+    known = texts.join(plain, "_text", "left").select("_text", F.coalesce("_equal", found).alias("_country"))
+    return (df.join(known, F.col(col) == F.col("_text"), "left").withColumn(out or col, F.col("_country"))
+            .drop("_text", "_country"))
 
 
 # --- authors ----------------------------------------------------------------
 
-def normalize_author(col: Column, stopwords: list[str]) -> Column:
+def normalize_authors(df: DataFrame, col: str, stop_words: DataFrame) -> DataFrame:
     """lower -> drop bracketed notes -> punctuation to spaces -> collapse
     spaces -> drop honorifics -> drop stop words -> drop apostrophes -> drop
     "et al" -> strip. An emptied name gives NULL."""
-    s = F.lower(col)
-    s = tx.delete_brackets(s)
-    s = tx.punctuation_to_spaces(s)
-    s = tx.collapse_spaces(s)
-    s = tx.delete_words(s, tx.HONORIFICS)
-    s = tx.remove_stopwords_text(s, stopwords)
-    s = F.regexp_replace(s, "'", "")
-    s = F.regexp_replace(s, r"(?U)\bet al\b", "")
-    s = tx.strip(s)
-    return tx.empty_to_null(s)
+    s = tx.delete_brackets(F.lower(col))
+    s = tx.collapse_spaces(tx.punctuation_to_spaces(s))
+    df = df.withColumn(col, tx.delete_words(s, tx.HONORIFICS))
+    df = rewrite_tokens(df, col, tx.tokens, lambda words: without_words(words, stop_words))
+    s = F.regexp_replace(F.regexp_replace(col, "'", ""), r"(?U)\bet al\b", "")
+    return df.withColumn(col, tx.empty_to_null(tx.strip(s)))
 
 
 def author_key(col: Column) -> Column:
@@ -108,22 +93,20 @@ def clean_catalog_author(col: Column) -> Column:
 
 # --- publishers -------------------------------------------------------------
 
-def normalize_publisher(col: Column, stopwords: list[str]) -> Column:
+def normalize_publishers(df: DataFrame, col: str, stop_words: DataFrame) -> DataFrame:
     """lower -> drop notes -> punctuation to spaces -> collapse spaces ->
     drop stop words -> drop apostrophes -> drop one final s per word ->
     drop all-digit words -> drop trade words -> drop single letters -> strip.
     Inner double spaces left by deletions remain."""
-    s = F.lower(col)
-    s = tx.delete_brackets(s)
-    s = tx.punctuation_to_spaces(s)
-    s = tx.collapse_spaces(s)
-    s = tx.remove_stopwords_text(s, stopwords)
-    s = F.regexp_replace(s, "'", "")
+    s = tx.delete_brackets(F.lower(col))
+    df = df.withColumn(col, tx.collapse_spaces(tx.punctuation_to_spaces(s)))
+    df = rewrite_tokens(df, col, tx.tokens, lambda words: without_words(words, stop_words))
+    s = F.regexp_replace(col, "'", "")
     s = F.regexp_replace(s, r"(?U)\b(\w+)s\b", "$1")
     s = F.regexp_replace(s, r"(?U)\b(\d+)\b", "")
     s = tx.delete_words(s, tx.TRADE_WORDS)
     s = F.regexp_replace(s, r"(?U)\b[a-zA-Z]\b", "")
-    return tx.strip(s)
+    return df.withColumn(col, tx.strip(s))
 
 
 def publisher_token_frequencies(df: DataFrame, col: str = "publisher", group: str = "cohort",
@@ -150,22 +133,20 @@ def canonicalize_publishers(df: DataFrame, col: str = "publisher", group: str =
                             key: str = "isbn") -> DataFrame:
     """Replace each name by its own token that ranks best in its group.
 
-    Works on the distinct (group, name) pairs: tokens are joined to the
-    group's token counts and the best is kept with ``min_by``; the result is
-    joined back to the rows. Empty and missing names stay as they are.
+    Works on the distinct (group, name) pairs with their number of rows and
+    least key: these give the tokens' counts and first appearances, and each
+    name's best token is joined back to the rows once. Empty and missing names stay
+    as they are.
     """
-    stats = (df.select(group, key, F.posexplode(tx.tokens(F.col(col))).alias("pos", "token"))
-               .groupBy(group, "token")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.min(F.struct(F.col(key).alias("k"), F.col("pos").alias("p"))).alias("first")))
-    names = df.select(group, F.col(col).alias("_name")).where(F.col("_name").isNotNull()).distinct()
-    name_tokens = names.select(group, "_name", F.explode(tx.tokens(F.col("_name"))).alias("token"))
-    best = (name_tokens.join(stats, [group, "token"])
-            .groupBy(group, "_name")
+    names = (df.where(F.col(col) != "").groupBy(F.col(group).alias("_group"), F.col(col).alias("_name"))
+             .agg(F.count("*").alias("n"), F.min(key).alias("k")))
+    toks = names.select("_group", "_name", "n", "k", F.posexplode(tx.tokens(F.col("_name"))).alias("p", "token"))
+    stats = toks.groupBy("_group", "token").agg(F.sum("n").alias("n"), F.min(F.struct("k", "p")).alias("first"))
+    best = (toks.select("_group", "_name", "token").join(stats, ["_group", "token"]).groupBy("_group", "_name")
             .agg(F.min_by("token", F.struct(-F.col("n"), F.col("first.k"), F.col("first.p"), F.col("token")))
-                  .alias("_canon"))
-            .withColumnRenamed(group, "_group"))
-    cond = F.col(group).eqNullSafe(F.col("_group")) & (F.col(col) == F.col("_name"))
-    out = df.join(best, cond, "left")
-    return (out.withColumn(col, F.coalesce(F.col("_canon"), F.col(col)))
-               .select(*df.columns))
+                 .alias("_canon")))
+    # Rows without a name match nothing; a key of their own keeps them apart.
+    name = F.coalesce(F.nullif(F.col(col), F.lit("")), F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
+    out = df.withColumn("_key", name).join(
+        best, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_key") == F.col("_name")), "left")
+    return out.withColumn(col, F.coalesce("_canon", col)).select(*df.columns)

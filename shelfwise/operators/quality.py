@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.repair import integer_or_null, is_integer_text, isbn_ok
+from shelfwise.operators.repair import integer_or_null, is_integer_text, isbn_ok, out_of_range
 from shelfwise.sources.tables import NULL_TOKENS
 
 
@@ -77,9 +77,9 @@ def audit_integer(df: DataFrame, key: str, col: str) -> DataFrame:
 
 
 def audit_range(df: DataFrame, key: str, col: str, lo: int = 0, hi: int = 10) -> DataFrame:
-    """Rows whose integer value is outside [lo, hi]; non-integers are not flagged."""
-    v = integer_or_null(F.col(col))
-    return df.select(key, v.alias(col)).where((F.col(col) < lo) | (F.col(col) > hi))
+    """Rows whose integer value is outside [lo, hi]; non-integers are not flagged.
+    An integer that does not fit an int is listed with a missing value."""
+    return df.where(out_of_range(F.col(col), lo, hi)).select(key, integer_or_null(F.col(col)).alias(col))
 
 
 YEAR_CLASSES = ["non_integer", "zero", "early", "future", "valid"]

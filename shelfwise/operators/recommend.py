@@ -24,13 +24,14 @@ every non-sharing pair. No step pairs every target with every candidate.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.features import documents, has_terms, title_vectors
-from shelfwise.operators.similarity import cosine_score, euclidean_score, round9, shared_term_dots
+from shelfwise.operators.similarity import cosine_score, euclidean_score, shared_term_dots
+from shelfwise.session import written
 
 PREDICTION_COLS = ["rating_id", "user_id", "isbn", "title", "rating", "predicted_rating", "branch"]
 
@@ -51,6 +52,27 @@ def titled(df: DataFrame, col: str = "title") -> DataFrame:
     return df.where(F.col(col).isNotNull() & (F.col(col) != ""))
 
 
+@dataclass
+class Prepared:
+    """What every prediction reads, written once: documents (isbn, title, m), title
+    vectors, and per reader and book of the history the reader's own rating (the one
+    with the lowest rating_id) and the book's mean rating (unreadable ratings are
+    ignored, zeros count)."""
+    docs: DataFrame
+    vectors: DataFrame
+    history: DataFrame
+
+
+def prepare(inp: Inputs, unit: str = "row") -> Prepared:
+    docs = written(documents(titled(inp.corpus)), "documents")
+    own = inp.history.groupBy("user_id", "isbn").agg(
+        F.min_by("rating", "rating_id").alias("own_rating"), F.sum("rating").alias("_sum"),
+        F.count("rating").alias("_n"))
+    means = own.groupBy("isbn").agg(F.try_divide(F.sum("_sum").cast("double"), F.sum("_n")).alias("mean"))
+    history = written(own.join(means, "isbn").select("user_id", "isbn", "own_rating", "mean"), "history")
+    return Prepared(docs, written(title_vectors(docs, unit), "vectors"), history)
+
+
 def candidate_documents(inp: Inputs, docs: DataFrame) -> DataFrame:
     """(user_id, isbn, ctitle, m, c_has): documents of the books each reader
     rated in the history, restricted to the pool."""
@@ -77,15 +99,14 @@ def positive_dots(tgt: DataFrame, cands: DataFrame, vectors: DataFrame) -> DataF
 
 
 def ranked_places(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "row",
-                  distinct: bool = False) -> DataFrame:
+                  distinct: bool = False, ready: Prepared | None = None) -> DataFrame:
     """(user_id, ttitle, place, isbn, score): the top-k places per target."""
     if metric not in ("cosine", "euclidean"):
         raise ValueError("metric must be 'cosine' or 'euclidean'")
-    docs = documents(titled(inp.corpus))
-    vectors = title_vectors(docs, unit)
-    cands = candidate_documents(inp, docs)
+    ready = ready or prepare(inp, unit)
+    cands = candidate_documents(replace(inp, history=ready.history), ready.docs)
     tgt = target_titles(inp.targets)
-    dots = positive_dots(tgt, cands, vectors)
+    dots = positive_dots(tgt, cands, ready.vectors)
 
     def score(t_has, c_has, dot):
         return cosine_score(dot) if metric == "cosine" else euclidean_score(t_has, c_has, dot)
@@ -94,7 +115,10 @@ def ranked_places(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "
                .select("user_id", "ttitle", "isbn", "ctitle", "m",
                        score(F.lit(True), F.lit(True), F.col("dot")).alias("score")))
     first_k = Window.partitionBy("user_id", "c_has").orderBy("isbn", "ctitle")
-    fill = (cands.withColumn("_r", F.row_number().over(first_k)).where(F.col("_r") <= k)
+    # Where a book counts once, its other titles must not use up the first k.
+    each = cands if not distinct else cands.groupBy("user_id", "isbn", "c_has").agg(
+        F.min("ctitle").alias("ctitle"), F.max("m").alias("m"))
+    fill = (each.withColumn("_r", F.row_number().over(first_k)).where(F.col("_r") <= k)
                  .join(tgt, "user_id")
                  .select("user_id", "ttitle", "isbn", "ctitle", "m",
                          score(F.col("t_has"), F.col("c_has"), F.lit(0.0)).alias("score")))
@@ -113,31 +137,20 @@ def ranked_places(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "
                     .select("user_id", "ttitle", "place", "isbn", "score"))
 
 
-def item_means(history: DataFrame) -> DataFrame:
-    """Mean history rating per isbn over all readers; unreadable ratings
-    (NULL) are ignored, zeros count."""
-    return history.groupBy("isbn").agg(F.avg("rating").alias("mean"))
-
-
-def own_ratings(history: DataFrame) -> DataFrame:
-    """A reader's own history rating of a book: the one with the lowest rating_id."""
-    return (history.groupBy("user_id", "isbn")
-                   .agg(F.min_by("rating", "rating_id").alias("own_rating")))
-
-
-def predict_by_title(inp: Inputs, places: DataFrame) -> DataFrame:
+def predict_by_title(history: DataFrame, places: DataFrame) -> DataFrame:
     """(user_id, ttitle, predicted_rating, branch, match_isbn) per target title."""
-    p = places.join(item_means(inp.history), "isbn", "left")
+    p = places.join(history, ["user_id", "isbn"], "left")
     agg = (p.groupBy("user_id", "ttitle")
-             .agg(F.min_by(F.struct("isbn", "score"), "place").alias("_top"),
-                  F.sum(F.col("score") * F.col("mean")).alias("_num"),
-                  F.sum("score").alias("_den"),
+             .agg(F.min_by(F.struct("isbn", "score", "own_rating"), "place").alias("_top"),
+                  F.array_sort(F.collect_list(F.struct("place", "score", "mean"))).alias("_places"),
                   F.max(F.col("mean").isNull()).alias("_null_mean")))
     exact = agg["_top.score"] == 1.0
-    agg = agg.withColumn("match_isbn", F.when(exact, F.col("_top.isbn")))
-    own = own_ratings(inp.history).withColumnRenamed("isbn", "match_isbn")
-    agg = agg.join(own, ["user_id", "match_isbn"], "left")
-    weighted = F.when(~F.col("_null_mean"), F.col("_num") / F.col("_den"))
+    agg = agg.withColumns({"match_isbn": F.when(exact, F.col("_top.isbn")),
+                           "own_rating": F.when(exact, F.col("_top.own_rating"))})
+    # Summed in the order of the places, so that equal places give equal predictions.
+    num, den = (F.aggregate("_places", F.lit(0.0), add) for add in (
+        lambda total, p: total + p["score"] * p["mean"], lambda total, p: total + p["score"]))
+    weighted = F.when(~F.col("_null_mean"), F.try_divide(num, den))
     return agg.select(
         "user_id", "ttitle", "match_isbn", "own_rating",
         F.when(exact, F.col("own_rating").cast("double"))
@@ -150,8 +163,9 @@ def predict_by_title(inp: Inputs, places: DataFrame) -> DataFrame:
 def predict_ratings(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "row",
                     distinct: bool = False) -> DataFrame:
     """One prediction per titled target row (repeats kept)."""
-    places = ranked_places(inp, k, metric, unit, distinct)
-    by_title = predict_by_title(inp, places).withColumnRenamed("ttitle", "title")
+    ready = prepare(inp, unit)
+    places = ranked_places(inp, k, metric, unit, distinct, ready)
+    by_title = predict_by_title(ready.history, places).withColumnRenamed("ttitle", "title")
     t = titled(inp.targets).select("rating_id", "user_id", "isbn", "title", "rating")
     out = t.join(by_title.select("user_id", "title", "predicted_rating", "branch"),
                  ["user_id", "title"], "left")
@@ -162,8 +176,9 @@ def predict_ratings(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str =
 def exact_matches(inp: Inputs, k: int = 3) -> DataFrame:
     """Target rows with a candidate of cosine 1: rating_id, user_id, isbn,
     match_isbn, own_rating."""
-    places = ranked_places(inp, k)
-    by_title = predict_by_title(inp, places).where(F.col("branch") == "exact")
+    ready = prepare(inp)
+    places = ranked_places(inp, k, ready=ready)
+    by_title = predict_by_title(ready.history, places).where(F.col("branch") == "exact")
     t = titled(inp.targets).select("rating_id", "user_id", "isbn", "title")
     return (t.join(by_title.withColumnRenamed("ttitle", "title"), ["user_id", "title"])
              .select("rating_id", "user_id", "isbn", "match_isbn", "own_rating"))

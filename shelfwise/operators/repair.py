@@ -24,10 +24,16 @@ def is_integer_text(col: Column) -> Column:
 
 
 def integer_or_null(col: Column) -> Column:
-    """The trimmed text read as an int when it is an integer, else NULL."""
+    """The trimmed text read as an int when it is an integer that fits one, else NULL."""
     return F.when(is_integer_text(col), F.trim(col).try_cast("int"))
 
 
+def out_of_range(col: Column, lo: int, hi: int) -> Column:
+    """Whether the text is an integer below ``lo`` or above ``hi``, however long it is."""
+    value = F.trim(col).try_cast("double")
+    return is_integer_text(col) & ((value < lo) | (value > hi))
+
+
 def remap_values(df: DataFrame, mapping: DataFrame, col: str = "isbn",
                  old: str = "old_value", new: str = "new_value",
                  flag: str | None = "was_fixed") -> DataFrame:

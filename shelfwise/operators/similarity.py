@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.features import has_terms
+
 SCALE = 1e9
 
 
@@ -61,10 +63,50 @@ def book_pairs(new_docs: DataFrame, old_docs: DataFrame, vectors: DataFrame) ->
                         F.least(F.col("dot"), F.lit(1.0)).alias("similarity")))
 
 
-def top_k_books(pairs: DataFrame, k: int = 3) -> DataFrame:
-    """For each new ISBN its k most similar old ISBNs (best over titles)."""
-    best = (pairs.groupBy("new_isbn", "old_isbn")
-                 .agg(F.max(round9(F.col("similarity"))).alias("similarity")))
-    w = Window.partitionBy("new_isbn").orderBy(F.desc("similarity"), "old_isbn")
-    return (best.withColumn("rank", F.row_number().over(w).cast("int"))
-                .where(F.col("rank") <= k))
+def top_k_books(new_docs: DataFrame, old_docs: DataFrame, vectors: DataFrame, k: int = 3,
+                metric: str = "cosine") -> DataFrame:
+    """For each new ISBN its k most similar old ISBNs (best over titles; ties by ISBN):
+    new_isbn, old_isbn, similarity, rank.
+
+    Titles are scored, not ISBNs. Of the old ISBNs with one title only the first k can
+    take a place, and of a new title's old ISBNs only its k best, so a title stands for
+    at most k rows however many books bear it.
+
+    By cosine, titles must share a term. By Euclidean similarity, all titles without a
+    shared term are equally near, given which of both have terms; the first k ISBNs of
+    each kind stand for them.
+    """
+    weights = vectors.select("title", "term", "weight")
+    sides = [docs.select(F.col("title").alias(f"{side}_title")).distinct()
+             .join(weights.withColumnRenamed("title", f"{side}_title"), f"{side}_title")
+             for side, docs in (("new", new_docs), ("old", old_docs))]
+    dots = shared_term_dots(*sides, [], "new_title", "old_title")
+    unit = F.lit(True)
+    score = cosine_score(F.least(F.col("dot"), F.lit(1.0))) if metric == "cosine" else euclidean_score(
+        unit, unit, F.col("dot"))
+    by_title = Window.partitionBy("title").orderBy("isbn")
+    first = (old_docs.select("title", "isbn").withColumn("_r", F.row_number().over(by_title)).where(F.col("_r") <= k)
+             .select(F.col("title").alias("old_title"), F.col("isbn").alias("old_isbn")))
+    scored = dots.select("new_title", "old_title", score.alias("similarity")).join(first, "old_title").select(
+        "new_title", "old_isbn", "similarity")
+    if metric == "euclidean":
+        new_titles = new_docs.select(F.col("title").alias("new_title")).distinct()
+        for has in (True, False):
+            rows = (old_docs.where(has_terms(F.col("title")) == F.lit(has)).select("isbn").distinct()
+                    .orderBy("isbn").limit(k).collect())
+            if rows:
+                near = euclidean_score(has_terms(F.col("new_title")), F.lit(has), F.lit(0.0))
+                isbns = F.array(*[F.lit(r["isbn"]) for r in rows])
+                # Two titles without terms are the same vector.
+                near = F.when(~has_terms(F.col("new_title")) & F.lit(not has), 1.0).otherwise(near)
+                scored = scored.unionByName(new_titles.select(
+                    "new_title", F.explode(isbns).alias("old_isbn"), near.alias("similarity")))
+
+    def best(rows: DataFrame, new: str) -> DataFrame:
+        order = Window.partitionBy(new).orderBy(F.desc("similarity"), "old_isbn")
+        return (rows.groupBy(new, "old_isbn").agg(F.max("similarity").alias("similarity"))
+                .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k))
+
+    isbns = new_docs.select(F.col("isbn").alias("new_isbn"), F.col("title").alias("new_title"))
+    found = best(scored, "new_title").drop("rank").join(isbns, "new_title")
+    return best(found, "new_isbn").select("new_isbn", "old_isbn", "similarity", "rank")

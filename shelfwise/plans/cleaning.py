@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text as tx
-from shelfwise.functions.lookup import word_list, word_map
 from shelfwise.operators import enrich, names, repair, titles
+from shelfwise.session import written
 from shelfwise.sources.catalog import flatten_catalog_responses, latest_replies
 from shelfwise.sources.tables import nullify_tokens, read_table
 
@@ -47,13 +47,6 @@ class Sources:
                    year_patches=t("year_patches"), country_aliases=t("country_aliases"),
                    lexicon=t("lexicon"), stop_words=t("stop_words"))
 
-    def stopwords(self) -> list[str]:
-        return word_list(self.stop_words, "word")
-
-    def lemmas(self) -> dict[str, str]:
-        return word_map(self.lexicon, "form", "lemma")
-
-
 # --- ratings ----------------------------------------------------------------
 
 def clean_ratings(ratings: DataFrame, isbn_fixes: DataFrame) -> DataFrame:
@@ -69,7 +62,7 @@ def clean_ratings(ratings: DataFrame, isbn_fixes: DataFrame) -> DataFrame:
         rating_int.alias("rating"),
         repair.isbn_ok(F.col("isbn")).alias("isbn_ok"),
         repair.is_integer_text(r).alias("rating_is_integer"),
-        F.coalesce(rating_int.between(0, 10), F.lit(True)).alias("rating_in_range"),
+        (~repair.out_of_range(r, 0, 10)).alias("rating_in_range"),
         "cohort", "rated_at",
     )
 
@@ -99,12 +92,9 @@ def clean_users(users: DataFrame, country_aliases: DataFrame, seed: int = DEFAUL
 
 # --- books ------------------------------------------------------------------
 
-def clean_books(src: Sources, hi: int = 2024, stopwords: list[str] | None = None,
-                lexicon: dict[str, str] | None = None, complete_authors: bool = False) -> DataFrame:
+def clean_books(src: Sources, hi: int = 2024, complete_authors: bool = False) -> DataFrame:
     """Fix ISBNs, repair years from the catalog and hand patches, then clean
     authors, titles and publishers. Text emptied by a step becomes NULL."""
-    stopwords = src.stopwords() if stopwords is None else stopwords
-    lexicon = src.lemmas() if lexicon is None else lexicon
     books = repair.remap_values(src.books, src.isbn_fixes, "isbn", flag=None)
     latest = latest_replies(flatten_catalog_responses(src.catalog))
     df = enrich.attach_latest_reply(books, latest)
@@ -114,21 +104,22 @@ def clean_books(src: Sources, hi: int = 2024, stopwords: list[str] | None = None
     df = repair.apply_patches(df, src.year_patches, "isbn", ["year"], flag="_patched")
     df = df.withColumn("year_status", F.when(F.col("_patched"), "patched").otherwise(F.col("year_status")))
 
-    author = names.normalize_author(F.col("author"), stopwords)
-    if complete_authors:
-        author = enrich.completed_author(author)
     title, _ = enrich.filled_title(F.col("title"))
-    df = df.withColumns({
-        "author": names.author_key(author),
-        "title": title,
-        "publisher": tx.empty_to_null(names.normalize_publisher(enrich.filled_publisher(F.col("publisher")),
-                                                                stopwords)),
-    })
-    df = enrich.drop_reply(df).drop("_patched")
+    df = df.withColumns({"title": title, "publisher": enrich.filled_publisher(F.col("publisher"))})
+    # Written once: each of the following steps reads its column twice, for the
+    # distinct texts and for the rows.
+    keep = ["isbn", "title", "author", "year", "year_status", "publisher", "cohort"]
+    df = written(df.select(*keep, *[c for c in df.columns if c.startswith("reply_")]), "enriched-books")
+
+    df = names.normalize_authors(df, "author", src.stop_words)
+    if complete_authors:
+        df = df.withColumn("author", enrich.completed_author(F.col("author")))
+    df = enrich.drop_reply(df).withColumn("author", names.author_key(F.col("author")))
+    df = names.normalize_publishers(df, "publisher", src.stop_words)
+    df = written(df.withColumn("publisher", tx.empty_to_null(F.col("publisher"))), "named-books")
     df = names.canonicalize_publishers(df, "publisher", "cohort", "isbn")
-    # Titles last: the stemmer runs once per row, after the publisher self-join.
-    df = df.withColumn("title", tx.empty_to_null(titles.normalize_title(F.col("title"), stopwords, lexicon)))
-    return df.select("isbn", "title", "author", "year", "year_status", "publisher", "cohort")
+    df = titles.normalize_titles(df, "title", src.stop_words, src.lexicon)
+    return df.withColumn("title", tx.empty_to_null(F.col("title"))).select(*keep)
 
 
 # --- merge ------------------------------------------------------------------
@@ -164,9 +155,3 @@ class Cleaned:
     merged: DataFrame
 
 
-def clean_all(src: Sources, seed: int = DEFAULT_SEED) -> Cleaned:
-    stopwords, lexicon = src.stopwords(), src.lemmas()
-    books = clean_books(src, stopwords=stopwords, lexicon=lexicon)
-    users = clean_users(src.users, src.country_aliases, seed)
-    ratings = clean_ratings(src.ratings, src.isbn_fixes)
-    return Cleaned(books, users, ratings, merge_cohort(ratings, books, users))

@@ -4,9 +4,7 @@ holds the raw parquet tables, and returns its result as a DataFrame.
 Jobs that the flows describe as written (cleaned, merged and prediction
 tables, exported files) write below a fresh folder of the session's shared
 work folder (``spark.checkpoint.dir``) and return what they read back, which
-also cuts the lineage of the later steps. The cleaned and merged tables are
-written once per set of input files and reused by later jobs of the session
-(see :func:`cleaned_tables`).
+also cuts the lineage of the later steps.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from shelfwise.operators import activity, enrich, evaluate, features, names, qua
 from shelfwise.operators import similarity, titles
 from shelfwise.plans import cleaning, recommendation, reports
 from shelfwise.plans.cleaning import DEFAULT_SEED, Sources
-from shelfwise.session import new_run_dir
+from shelfwise.session import new_run_dir, written
 from shelfwise.sources import catalog, csv, tables
 
 AGE_EDGES = [13, 20, 30, 40, 50, 60, 70, 80, 90, 100]
@@ -61,42 +59,26 @@ def cleaned_tables(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
     submitted together from three threads; the scheduler runs their stages
     side by side when one of them alone does not fill the cluster.
 
-    Without ``out_dir`` the written tables are reused by later calls in the
-    same session for the same seed and the same input files (paths, sizes
-    and modification times), as a data team reads its cleaned tables rather
-    than cleaning again for every report. Any change to an input file, or a
-    missing written table, cleans again.
+    The tables are cleaned anew on every call. To share them between reports, give
+    an ``out_dir`` and read it with :func:`read_cleaned_tables`.
     """
-    key = None
-    if out_dir is None:
-        key = (tables_dir, seed, tables.fingerprint(spark, tables_dir, cleaning.RAW_TABLES))
-        done = _CLEANED.get(key)
-        if done is not None and all(_is_written(spark, os.path.join(done, n))
-                                    for n in ("books", "users", "ratings", "merged")):
-            return _read_cleaned(spark, done)
-        out_dir = new_run_dir(spark, "cleaned")
+    out_dir = out_dir or new_run_dir(spark, "cleaned")
     src = _src(spark, tables_dir)
-    stopwords, lemmas = src.stopwords(), src.lemmas()
     plans = {
-        "books": cleaning.clean_books(src, stopwords=stopwords, lexicon=lemmas),
-        "users": cleaning.clean_users(src.users, src.country_aliases, seed),
-        "ratings": cleaning.clean_ratings(src.ratings, src.isbn_fixes),
+        "books": lambda: cleaning.clean_books(src),
+        "users": lambda: cleaning.clean_users(src.users, src.country_aliases, seed),
+        "ratings": lambda: cleaning.clean_ratings(src.ratings, src.isbn_fixes),
     }
     with ThreadPoolExecutor(max_workers=len(plans)) as pool:
-        futures = {name: pool.submit(_write_by_cohort, df, os.path.join(out_dir, name))
-                   for name, df in plans.items()}
+        futures = {name: pool.submit(lambda n=name, p=plan: _write_by_cohort(p(), os.path.join(out_dir, n)))
+                   for name, plan in plans.items()}
         written = {name: f.result() for name, f in futures.items()}
     books, users, ratings = written["books"], written["users"], written["ratings"]
     merged = _write_by_cohort(cleaning.merge_cohort(ratings, books, users),
                               os.path.join(out_dir, "merged"))
-    if key is not None:
-        _CLEANED[key] = out_dir
     return cleaning.Cleaned(books, users, ratings, merged)
 
 
-# Written cleaned tables of this process: (folder, seed, input fingerprint) -> output folder.
-_CLEANED: dict[tuple, str] = {}
-
 _CLEANED_COLS = {
     "books": ["isbn", "title", "author", "year", "year_status", "publisher", "cohort"],
     "users": ["user_id", "city", "state", "country", "age", "cohort"],
@@ -106,13 +88,8 @@ _CLEANED_COLS = {
 }
 
 
-def _is_written(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
-def _read_cleaned(spark: SparkSession, out_dir: str) -> cleaning.Cleaned:
+def read_cleaned_tables(spark: SparkSession, out_dir: str) -> cleaning.Cleaned:
+    """The tables that :func:`cleaned_tables` wrote to ``out_dir``."""
     read = {n: spark.read.parquet(os.path.join(out_dir, n)).select(*cols) for n, cols in _CLEANED_COLS.items()}
     return cleaning.Cleaned(read["books"], read["users"], read["ratings"], read["merged"])
 
@@ -271,7 +248,7 @@ def fill_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def complete_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-word cleaned authors replaced by the catalog's first author when that has two or more words."""
     src = _src(spark, tables_dir)
-    books = _fixed_books(src).withColumn("author", names.normalize_author(F.col("author"), src.stopwords()))
+    books = names.normalize_authors(_fixed_books(src), "author", src.stop_words)
     return enrich.complete_authors(books, _latest(src)).select("isbn", "cohort", "author")
 
 
@@ -304,57 +281,60 @@ def normalize_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standardize_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader country text mapped to one canonical country through the alias table."""
     src = _src(spark, tables_dir)
-    country = names.country_alias_expr(names.normalize_location(F.col("country")), src.country_aliases)
-    return src.users.select("user_id", "cohort", F.col("country").alias("country_raw"),
-                            country.alias("country"))
+    users = src.users.select("user_id", "cohort", F.col("country").alias("country_raw"),
+                             names.normalize_location(F.col("country")).alias("country"))
+    return names.standardize_countries(users, "country", src.country_aliases)
 
 
-def _books_text(spark: SparkSession, tables_dir: str, col: str, expr) -> DataFrame:
+def _books_text(spark: SparkSession, tables_dir: str, col: str) -> tuple[Sources, DataFrame]:
     src = _src(spark, tables_dir)
-    return src.books.select("isbn", "cohort", expr(src, F.col(col)).alias(col))
+    return src, src.books.select("isbn", "cohort", col)
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased titles without stop words, order and repeats kept."""
-    return _books_text(spark, tables_dir, "title", lambda s, c: titles.remove_stopwords(c, s.stopwords()))
+    src, books = _books_text(spark, tables_dir, "title")
+    return titles.remove_stopwords(books, "title", src.stop_words)
 
 
 def spell_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles with integer tokens written out as English number words."""
-    return _books_text(spark, tables_dir, "title", lambda s, c: titles.spell_numbers(c))
+    return titles.spell_numbers(_books_text(spark, tables_dir, "title")[1], "title")
 
 
 def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title tokens replaced by their noun lemma from the lexicon."""
-    return _books_text(spark, tables_dir, "title", lambda s, c: titles.lemmatize(c, s.lemmas()))
+    src, books = _books_text(spark, tables_dir, "title")
+    return titles.lemmatize(books, "title", src.lexicon)
 
 
 def stem_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title tokens reduced to their Porter stems."""
-    return _books_text(spark, tables_dir, "title", lambda s, c: titles.stem(c))
+    return titles.stem(_books_text(spark, tables_dir, "title")[1], "title")
 
 
 def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles normalised into stemmed content words for matching."""
-    return _books_text(spark, tables_dir, "title",
-                       lambda s, c: titles.normalize_title(c, s.stopwords(), s.lemmas()))
+    src, books = _books_text(spark, tables_dir, "title")
+    return titles.normalize_titles(books, "title", src.stop_words, src.lexicon)
 
 
 def normalize_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Author names without bracketed notes, punctuation, honorifics, stop words and et al."""
-    return _books_text(spark, tables_dir, "author", lambda s, c: names.normalize_author(c, s.stopwords()))
+    src, books = _books_text(spark, tables_dir, "author")
+    return names.normalize_authors(books, "author", src.stop_words)
 
 
 def author_match_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned author names reduced to an initial-plus-surname key that ignores token order."""
-    return _books_text(spark, tables_dir, "author",
-                       lambda s, c: names.author_key(names.normalize_author(c, s.stopwords())))
+    books = normalize_authors(spark, tables_dir)
+    return books.withColumn("author", names.author_key(F.col("author")))
 
 
 def normalize_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publisher names without notes, punctuation, plurals, numbers, trade words and single letters."""
-    return _books_text(spark, tables_dir, "publisher",
-                       lambda s, c: names.normalize_publisher(c, s.stopwords()))
+    src, books = _books_text(spark, tables_dir, "publisher")
+    return names.normalize_publishers(books, "publisher", src.stop_words)
 
 
 def publisher_token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -502,8 +482,20 @@ def cosine_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_books_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """For each new book, its k most similar old books by title."""
-    return similarity.top_k_books(cosine_similarity_pairs(spark, tables_dir), k) \
-        .select("new_isbn", "old_isbn", "similarity", "rank")
+    return _similar_books(spark, tables_dir, k, "cosine")
+
+
+def similar_books_top_k_euclidean(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For each new book, the k old books whose titles are nearest by Euclidean similarity."""
+    return _similar_books(spark, tables_dir, k, "euclidean")
+
+
+def _similar_books(spark: SparkSession, tables_dir: str, k: int, metric: str) -> DataFrame:
+    merged = merged_table(spark, tables_dir)
+    docs = written(features.documents(merged), "documents")
+    vectors = written(features.title_vectors(docs), "vectors")
+    new, old = (merged.where(F.col("cohort") == c).select("isbn", "title") for c in ("new", "old"))
+    return similarity.top_k_books(features.documents(new), features.documents(old), vectors, k, metric)
 
 
 def euclidean_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -605,7 +597,7 @@ def ratings_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     fixes = tables.read_table(spark, tables_dir, "isbn_fixes")
     table, checkpoint = os.path.join(run, "ratings"), os.path.join(run, "checkpoint")
     for _ in range(2):
-        ingest_ratings(spark, tables_dir, fixes, table, checkpoint, file_glob="ratings_raw.parquet")
+        ingest_ratings(spark, tables.table_path(tables_dir, "ratings_raw"), fixes, table, checkpoint)
     return read_ratings_table(spark, table)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.quality import YEAR_CLASSES, is_missing, year_class
-from shelfwise.operators.repair import integer_or_null, is_integer_text, isbn_ok
+from shelfwise.operators.repair import is_integer_text, isbn_ok, out_of_range
 
 
 def table_checks(df: DataFrame, table: str, stage: str, isbn: str | None = None,
@@ -20,9 +20,8 @@ def table_checks(df: DataFrame, table: str, stage: str, isbn: str | None = None,
         checks.append(("bad_isbn", F.count_if(~isbn_ok(F.col(isbn)))))
     if rating:
         text = F.col(rating).cast("string")
-        value = integer_or_null(text)
         checks.append(("non_integer_rating", F.count_if(~is_integer_text(text))))
-        checks.append(("out_of_range_rating", F.count_if((value < 0) | (value > 10))))
+        checks.append(("out_of_range_rating", F.count_if(out_of_range(text, 0, 10))))
     if year:
         cls = year_class(F.col(year).cast("string"))
         checks += [(f"year_{c}", F.count_if(cls == c)) for c in YEAR_CLASSES]

@@ -22,7 +22,10 @@ REPLY_FIELDS = ["status", "fetched_at", "parse_ok", "date_published", "title_lon
 def flatten_catalog_responses(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per reply: isbn, status, fetched_at, parse_ok and the book
     fields (missing unless the reply is a 200 whose body is JSON with a book)."""
-    parsed = F.when(F.col("status") == 200, F.from_json(F.col("body"), BODY_SCHEMA))
+    # As the only element of an array, a body followed by anything else fails to parse.
+    body = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{BODY_SCHEMA.replace(' ', ':', 1)}>>",
+                       {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    parsed = F.when((F.col("status") == 200) & (F.size(body) == 1), F.element_at(body, 1))
     df = replies.withColumn("_j", parsed)
     ok = (F.col("status") == 200) & F.col("_j.book").isNotNull()
     df = df.withColumn("parse_ok", F.coalesce(ok, F.lit(False)))

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from shelfwise.sources.tables import NULL_TOKENS
 
+ROWS_PER_FILE = 1_000_000
+
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,13 +24,15 @@ _OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
 }
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a header CSV folder (one file per partition)."""
-    df.write.mode(mode).options(**_OPTIONS).csv(path)
+    """Write ``df`` as a header CSV folder. Fields may hold newlines, so a file is read by
+    one task; files are therefore kept to ``ROWS_PER_FILE`` rows."""
+    df.write.mode(mode).options(**_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,

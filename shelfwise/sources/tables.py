@@ -94,30 +94,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one parquet table of a table folder with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
-
-
-def fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
-    """(path, size, modification time) of every file of the named tables, so
-    that a change to any input can be told from the file listing alone."""
-    jvm = spark._jvm
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            out.append((name, None))
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out, key=str))
+    """Read one table of a table folder with its declared schema: ``NAME.parquet``, or
+    where there is none ``NAME.csv``, a header CSV file or folder."""
+    from shelfwise.sources.csv import read_csv_table
+
+    files, where = _file_system(spark, table_path(tables_dir, name))
+    if files.exists(where):
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return read_csv_table(spark, os.path.join(tables_dir, f"{name}.csv"), SCHEMAS[name], null_tokens=[])
 
 
 def null_if_token(col: Column, tokens: list[str] | None = None) -> Column:

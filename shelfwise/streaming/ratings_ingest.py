@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import repair
-from shelfwise.sources.tables import RATINGS_RAW
+from shelfwise.sources.tables import RATINGS_RAW, is_folder
 
 EVENT_KEY = ["user_id", "isbn_raw", "rating_raw", "cohort", "rated_at"]
 OUTPUT_COLS = ["rating_id", "user_id", "isbn", "rating", "cohort", "rated_at"]
@@ -56,18 +56,24 @@ def batch_writer(table_path: str, isbn_fixes: DataFrame):
     return write_batch
 
 
-def ingest_ratings(spark: SparkSession, source_dir: str, isbn_fixes: DataFrame, table_path: str,
-                   checkpoint_path: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int = 1) -> None:
+def ingest_ratings(spark: SparkSession, source: str, isbn_fixes: DataFrame, table_path: str,
+                   checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
     """Run the ingest over everything available now, then stop.
 
+    source: a folder of Parquet files, or one Parquet file.
+
     Calling it again with the same checkpoint continues from the last
     committed batch (a restart); files that arrived since are picked up.
     """
-    stream = (spark.readStream.schema(RATINGS_RAW)
-                   .option("pathGlobFilter", file_glob)
-                   .option("maxFilesPerTrigger", max_files_per_trigger)
-                   .parquet(source_dir))
+    reader = spark.readStream.schema(RATINGS_RAW)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, source):
+        stream = reader.option("pathGlobFilter", "*.parquet").parquet(source)
+    else:
+        # A stream reads folders only: take the file's own and leave out the rest.
+        folder, _, name = source.rpartition("/")
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
     events = stream.select("rating_id", "user_id", F.col("isbn").alias("isbn_raw"),
                            F.col("rating").alias("rating_raw"), "cohort", "rated_at", "loaded_at")
     winners = events.groupBy(*EVENT_KEY).agg(F.min(_winner()).alias("_w"))

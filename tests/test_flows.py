@@ -3,12 +3,18 @@ merge is an exact inner join per cohort, and the exported file reads back."""
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import cleaning, jobs
+from shelfwise.sources.csv import write_csv_table
+from shelfwise.sources.tables import SCHEMAS, read_table
 
 
 @pytest.fixture(scope="module", params=["tiny_dir", "odd_dir"])
@@ -66,16 +72,31 @@ def test_exported_predictions_read_back(spark, tiny_dir):
     assert _bag(back, back.columns) == _bag(pred, back.columns)
 
 
-def test_cleaned_tables_are_reused_until_an_input_changes(spark, tiny_dir, tmp_path):
-    import shutil
-    first = jobs.merged_table(spark, tiny_dir)
-    again = jobs.merged_table(spark, tiny_dir)
-    assert first.inputFiles() == again.inputFiles()
+def test_merged_table_follows_its_input(spark, tiny_dir, tmp_path):
     copy = tmp_path / "tables"
     shutil.copytree(tiny_dir, copy)
-    other = jobs.merged_table(spark, str(copy))
-    assert set(other.inputFiles()).isdisjoint(first.inputFiles())
-    assert sorted(map(tuple, other.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+    before = jobs.merge_cohort(spark, str(copy)).count()
+    ratings = copy / "ratings_raw.parquet"
+    old = ratings.stat()
+    half = pq.read_table(ratings).slice(0, pq.read_metadata(ratings).num_rows // 2)
+    os.chmod(ratings, 0o644)
+    pq.write_table(half, ratings)
+    # The same size and time as before must not pass for the same data.
+    with open(ratings, "r+b") as f:
+        assert f.seek(0, 2) <= old.st_size
+    os.utime(ratings, ns=(old.st_atime_ns, old.st_mtime_ns))
+    spark.catalog.refreshByPath(str(ratings))
+    assert jobs.merge_cohort(spark, str(copy)).count() < before
+
+
+def test_cleaning_reads_csv_feeds(spark, tiny_dir, tmp_path):
+    for path in glob.glob(os.path.join(tiny_dir, "*.parquet")):
+        name = os.path.basename(path)[:-len(".parquet")]
+        if name in SCHEMAS:
+            write_csv_table(read_table(spark, tiny_dir, name), str(tmp_path / f"{name}.csv"))
+    for job in (jobs.clean_books, jobs.clean_users, jobs.clean_ratings):
+        want = job(spark, tiny_dir)
+        assert _bag(job(spark, str(tmp_path)), want.columns) == _bag(want, want.columns)
 
 
 def test_quality_report_by_cohort_adds_up(spark, tiny_dir):

@@ -99,11 +99,3 @@ def test_hot_deck_job_on_odd_rows(spark, odd_dir):
     out = jobs.impute_age_hot_deck(spark, odd_dir)
     assert out.count() == jobs.extract_age(spark, odd_dir).count()
     assert out.where("imputed AND age IS NULL").count() == 0
-
-
-def test_project_columns(spark):
-    from shelfwise.operators.columns import project_columns
-    df = spark.createDataFrame([(0, 1, "a", "x")], "`Unnamed: 0.1` int, index int, isbn string, t string")
-    out = project_columns(df, keep=["title", "isbn"], rename={"t": "title"})
-    assert out.columns == ["title", "isbn"]
-    assert project_columns(df, drop=["t"]).columns == ["isbn"]

@@ -61,15 +61,17 @@ def test_cosine_pairs_and_top_k(merged, rows):
     for k, v in want.items():
         assert math.isclose(got[k], min(v, 1.0), abs_tol=1e-9)
         assert 0 < got[k] <= 1
-    top = similarity.top_k_books(pairs, 3).collect()
-    best = defaultdict(dict)
-    for (ni, _, oi, _), v in want.items():
-        best[ni][oi] = max(best[ni].get(oi, 0.0), brute.round9(v))
-    expect = set()
-    for ni, olds in best.items():
-        ranked = sorted(olds.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-        expect |= {(ni, oi, rank + 1) for rank, (oi, _) in enumerate(ranked)}
-    assert {(r["new_isbn"], r["old_isbn"], r["rank"]) for r in top} == expect
+    by_distance = {(ni, nt, oi, ot): brute.euclid(vec[nt], vec[ot]) for ni, nt in nd for oi, ot in od}
+    for metric, scores in (("cosine", want), ("euclidean", by_distance)):
+        top = similarity.top_k_books(new_docs, old_docs, features.title_vectors(docs), 3, metric).collect()
+        best = defaultdict(dict)
+        for (ni, _, oi, _), v in scores.items():
+            best[ni][oi] = max(best[ni].get(oi, 0.0), brute.round9(v))
+        expect = set()
+        for ni, olds in best.items():
+            ranked = sorted(olds.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+            expect |= {(ni, oi, s, rank + 1) for rank, (oi, s) in enumerate(ranked)}
+        assert {tuple(r) for r in top} == expect
 
 
 def _inputs(merged):

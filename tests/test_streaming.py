@@ -36,16 +36,31 @@ def test_ratings_stream_restarts_without_loss_or_repeats(spark):
     base = tempfile.mkdtemp(prefix="stream-test-")
     src, table, ckpt = (os.path.join(base, d) for d in ("src", "table", "ckpt"))
     fixes = spark.createDataFrame([("bad", "0000000001")], "old_value string, new_value string")
-    for i, rows in enumerate(EVENTS):
-        spark.createDataFrame(rows, RATINGS_RAW).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
-        ingest_ratings(spark, os.path.join(src, "*"), fixes, table, ckpt)
-    ingest_ratings(spark, os.path.join(src, "*"), fixes, table, ckpt)
+    for rows in EVENTS:
+        spark.createDataFrame(rows, RATINGS_RAW).coalesce(1).write.mode("append").parquet(src)
+        ingest_ratings(spark, src, fixes, table, ckpt)
+    ingest_ratings(spark, src, fixes, table, ckpt)
     got = {r["rating_id"]: r for r in read_ratings_table(spark, table).collect()}
     assert sorted(got) == [1, 3, 4, 7, 8]
     assert got[3]["isbn"] == "0000000001" and got[3]["rating"] == 8
     assert got[4]["rating"] is None and got[7]["rating"] is None and got[8]["rating"] == 11
 
 
+def test_one_file_and_a_folder_of_files_give_the_same_ratings(spark, tmp_path):
+    fixes = spark.createDataFrame([], "old_value string, new_value string")
+    every = spark.createDataFrame([r for rows in EVENTS for r in rows], RATINGS_RAW)
+    folder, one = str(tmp_path / "many" / "ratings.parquet"), str(tmp_path / "one" / "ratings.parquet")
+    every.repartition(3).write.parquet(folder)
+    os.makedirs(tmp_path / "one")
+    every.toPandas().to_parquet(one, coerce_timestamps="us")
+    found = []
+    for name, source in (("a", folder), ("b", one)):
+        table = str(tmp_path / name)
+        ingest_ratings(spark, source, fixes, table, table + "-checkpoint")
+        found.append(sorted(r["rating_id"] for r in read_ratings_table(spark, table).collect()))
+    assert found[0] == found[1] == [1, 3, 4, 7, 8]
+
+
 # Made-up catalog replies for the test: two replies for one ISBN, a later
 # failed lookup, a cut-short body and a reply repeated exactly.
 REPLIES = [

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import spell_integer
+from shelfwise.functions.numbers import spell_digits
 from shelfwise.functions.porter import stem
 from shelfwise.operators import names, titles
 
@@ -20,6 +20,22 @@ def _apply(spark, values, expr):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
+def _rewrite(spark, values, change):
+    """The column after ``change(df, "v", ...)``; stop words and lexicon are tables."""
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    return [r["v"] for r in sorted(change(df).collect(), key=lambda r: r["i"])]
+
+
+@pytest.fixture(scope="module")
+def stop(spark):
+    return spark.createDataFrame([(w,) for w in STOP], "word string")
+
+
+@pytest.fixture(scope="module")
+def lexicon(spark):
+    return spark.createDataFrame(list(LEXICON.items()), "form string, lemma string")
+
+
 def test_locations(spark):
     got = _apply(spark, ["St. Louis", "São Paulo", "123", "  NEW YORK  ", None, "a\tb"],
                  names.normalize_location)
@@ -33,12 +49,11 @@ def test_locations_idempotent_and_case_blind(spark):
     assert _apply(spark, [v.upper() for v in vals], names.normalize_location) == once
 
 
-def test_authors(spark):
-    stop = STOP
-    got = _apply(spark, ["Dr. Ann O'Neil (Editor) et al.", "T. S. Eliot", None, "(Editor)",
-                         "MR  JOHN   smith jr."],
-                 lambda c: names.normalize_author(c, stop))
-    assert got == ["ann oneil", "eliot", None, None, "john smith"]
+def test_authors(spark, stop):
+    got = _rewrite(spark, ["Dr. Ann O'Neil (Editor) et al.", "T. S. Eliot", None, "(Editor)",
+                           "MR  JOHN   smith jr.", "Ann (a note\nof two lines) Lee"],
+                   lambda df: names.normalize_authors(df, "v", stop))
+    assert got == ["ann oneil", "eliot", None, None, "john smith", "ann lee"]
 
 
 def test_author_key(spark):
@@ -47,9 +62,9 @@ def test_author_key(spark):
     assert got == ["j tolkien", "j tolkien", "k stephen", "s smith", "tolkien", None, None]
 
 
-def test_publishers(spark):
-    got = _apply(spark, ["Penguin Books Ltd (UK)", "Books Inc.", None, "Harper's 2nd Press"],
-                 lambda c: names.normalize_publisher(c, STOP))
+def test_publishers(spark, stop):
+    got = _rewrite(spark, ["Penguin Books Ltd (UK)", "Books Inc.", None, "Harper's 2nd Press"],
+                   lambda df: names.normalize_publishers(df, "v", stop))
     assert got[:3] == ["penguin", "", None]
     assert got[3] == "harper 2nd"
 
@@ -59,19 +74,22 @@ def test_catalog_author(spark):
     assert got == ["annmarie lee", "lee", "smith john"]
 
 
-def test_spell_integer():
-    assert spell_integer(7) == "seven"
-    assert spell_integer(21) == "twenty one"
-    assert spell_integer(0) == "zero"
-    assert spell_integer(1999) == "one thousand nine hundred and ninety nine"
-    assert spell_integer(2005) == "two thousand and five"
-    assert spell_integer(100) == "one hundred"
-    assert spell_integer(1000000) == "one million"
+def test_spell_digits():
+    assert spell_digits("7") == "seven"
+    assert spell_digits("21") == "twenty one"
+    assert spell_digits("0") == "zero"
+    assert spell_digits("1999") == "one thousand nine hundred and ninety nine"
+    assert spell_digits("2005") == "two thousand and five"
+    assert spell_digits("100") == "one hundred"
+    assert spell_digits("1000000") == "one million"
 
 
 def test_spell_numbers_tokens(spark):
-    got = _apply(spark, ["7 Dwarfs", "000", "1999", "21st", "20,000 leagues", None, "x2 2x"],
-                 titles.spell_numbers)
+    got = _rewrite(spark, ["7 Dwarfs", "000", "1999", "21st", "20,000 leagues", None, "x2 2x",
+                           "1" + "0" * 39, "a\u00a0b"],
+                   lambda df: titles.spell_numbers(df, "v"))
+    assert got[7] == "one duodecillion"
+    assert got[8] == "a b"
     assert got[0] == "seven dwarfs"
     assert got[1] == "zero"
     assert got[2] == "one thousand nine hundred and ninety nine"
@@ -107,10 +125,14 @@ def test_porter_paper_examples(word, expected):
     assert stem(word) == expected
 
 
-def test_titles(spark):
-    got = _apply(spark, ["The 21st Cats", "20,000 Dogs", "It", None, "Cats (and Dogs)",
-                         "Don't Stop-Believing"],
-                 lambda c: titles.normalize_title(c, STOP, LEXICON))
+def test_long_runs_of_y_are_stemmed():
+    assert stem("y" * 3000).startswith("yyy")
+
+
+def test_titles(spark, stop, lexicon):
+    got = _rewrite(spark, ["The 21st Cats", "20,000 Dogs", "It", None, "Cats (and Dogs)",
+                           "Don't Stop-Believing"],
+                   lambda df: titles.normalize_titles(df, "v", stop, lexicon))
     assert got[0] == "twenti on cat"
     assert got[1] == "twenti zero dog"
     assert got[2] == ""
@@ -119,15 +141,20 @@ def test_titles(spark):
     assert got[5] == "dont stop believ"
 
 
-def test_remove_stopwords_keeps_order_and_repeats(spark):
-    got = _apply(spark, ["The Cat and the Cat", "the of", "Hello-World!"],
-                 lambda c: titles.remove_stopwords(c, STOP))
+def test_remove_stopwords_keeps_order_and_repeats(spark, stop):
+    got = _rewrite(spark, ["The Cat and the Cat", "the of", "Hello-World!"],
+                   lambda df: titles.remove_stopwords(df, "v", stop))
     assert got == ["cat cat", "", "hello world"]
 
 
-def test_lemmatize_keeps_unknown_tokens(spark):
-    got = _apply(spark, ["Cats and Dogs", "stories", "", None],
-                 lambda c: titles.lemmatize(c, LEXICON))
+def test_stop_word_tables_have_no_size_limit(spark):
+    many = spark.range(150_000).selectExpr("concat('w', id) AS word")
+    assert _rewrite(spark, ["w7 x w149999"], lambda df: titles.remove_stopwords(df, "v", many)) == ["x"]
+
+
+def test_lemmatize_keeps_unknown_tokens(spark, lexicon):
+    got = _rewrite(spark, ["Cats and Dogs", "stories", "", None],
+                   lambda df: titles.lemmatize(df, "v", lexicon))
     assert got == ["cat and dog", "story", "", None]
 
 

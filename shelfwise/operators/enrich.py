@@ -67,23 +67,23 @@ def repaired_year(year_text: Column, hi: int = 2024) -> tuple[Column, Column]:
 
 def filled_title(col: Column) -> tuple[Column, Column]:
     """(title, filled): a missing or empty title takes the reply's long title,
-    else its short title (each only when non-empty)."""
+    else its short title (each only when non-empty); without one it is NULL."""
     missing = col.isNull() | (col == "")
     long_ = F.when(_usable() & (F.col("reply_title_long") != ""), F.col("reply_title_long"))
     short = F.when(_usable() & (F.col("reply_title") != ""), F.col("reply_title"))
     found = F.coalesce(long_, short)
     filled = missing & found.isNotNull()
-    return F.when(filled, found).otherwise(col), filled
+    return F.when(missing, found).otherwise(col), filled
 
 
 def filled_publisher(col: Column) -> Column:
     """A missing or empty publisher takes the reply's publisher; a parsed 200
-    reply with no publisher gives 'Unknown'; no usable reply leaves it."""
+    reply with no publisher gives 'Unknown'; without a usable reply it is NULL."""
     missing = col.isNull() | (col == "")
     pub = F.col("reply_publisher")
     found = (F.when(_usable() & pub.isNotNull() & (pub != ""), pub)
               .when(_usable(), F.lit("Unknown")))
-    return F.when(missing & found.isNotNull(), found).otherwise(col)
+    return F.when(missing, found).otherwise(col)
 
 
 def completed_author(cleaned: Column) -> Column:

@@ -97,3 +97,31 @@ def export_predictions(pred: DataFrame, path: str) -> None:
 def read_exported(spark: SparkSession, path: str) -> DataFrame:
     from shelfwise.sources.csv import read_csv_table
     return read_csv_table(spark, path, EXPORT_SCHEMA, null_tokens=[])
+
+
+def compare_methods(predictions: dict[str, DataFrame], history: DataFrame) -> DataFrame:
+    """Per prediction method, and for the reader's mean history rating (``reader_mean``), the
+    scored targets and their mean absolute error, over all it predicts and over the
+    targets that every method predicts."""
+    first, *others = predictions
+    means = history.groupBy("user_id").agg(F.avg("rating").alias("reader_mean"))
+    # Predictions depend on reader and title, so a repeated target has one for all its rows.
+    key = ["rating_id", "user_id", "isbn", "title"]
+    table = predictions[first].where(F.col("rating").isNotNull()).select(
+        *key, "rating", F.col("predicted_rating").alias(first))
+    for name in others:
+        other = predictions[name].groupBy(*key).agg(F.first("predicted_rating").alias(name))
+        table = table.join(other, key, "left")
+    table = table.join(means, "user_id", "left")
+    methods = [*predictions, "reader_mean"]
+    common = F.lit(True)
+    for name in methods:
+        common = common & F.col(name).isNotNull()
+    error = {name: F.abs(F.col("rating") - F.col(name)) for name in methods}
+    wide = table.agg(F.count_if(common).alias("n_common"), *[
+        agg for name in methods for agg in (
+            F.count(name).alias(f"n_{name}"), F.avg(error[name]).alias(f"mae_{name}"),
+            F.avg(F.when(common, error[name])).alias(f"common_{name}"))])
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("method"), F.col(f"n_{name}").alias("n_scored"), F.col(f"mae_{name}").alias("mae"),
+                 F.col("n_common"), F.col(f"common_{name}").alias("mae_common")) for name in methods])))

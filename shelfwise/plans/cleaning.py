@@ -142,6 +142,23 @@ def merge_cohort(ratings: DataFrame, books: DataFrame, users: DataFrame) -> Data
     return r.join(b, ["isbn", "cohort"]).join(u, ["user_id", "cohort"]).select(*MERGED_COLS)
 
 
+def reconcile_merge(ratings: DataFrame, books: DataFrame, users: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """The ratings that do not stand exactly once in the merged table, with the number of
+    books and readers they meet there and the first reason that applies."""
+    def counted(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.groupBy(key, "cohort").agg(F.count("*").alias(name))
+
+    met = (ratings.select("rating_id", "cohort", "user_id", "isbn")
+           .join(counted(books, "isbn", "n_books"), ["isbn", "cohort"], "left")
+           .join(counted(users, "user_id", "n_readers"), ["user_id", "cohort"], "left")
+           .na.fill(0, ["n_books", "n_readers"])
+           .withColumn("n_merged", F.col("n_books") * F.col("n_readers")).where("n_merged <> 1"))
+    reason = (F.when(F.col("n_books") == 0, "book_not_listed").when(F.col("_raw").isNull(), "reader_unknown")
+              .when(F.col("n_readers") == 0, "reader_dropped").otherwise("repeated"))
+    return met.join(counted(raw_users, "user_id", "_raw"), ["user_id", "cohort"], "left").select(
+        "rating_id", "cohort", "user_id", "isbn", "n_books", "n_readers", "n_merged", reason.alias("reason"))
+
+
 def union_cohorts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Stack two cohorts, duplicates kept."""
     return old.unionByName(new)

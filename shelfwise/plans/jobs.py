@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import activity, enrich, evaluate, features, names, quality, recommend, repair
+from shelfwise.operators import activity, editions, enrich, evaluate, features, names, quality, recommend, repair
 from shelfwise.operators import similarity, titles
 from shelfwise.plans import cleaning, recommendation, reports
 from shelfwise.plans.cleaning import DEFAULT_SEED, Sources
@@ -136,9 +137,12 @@ def export_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- profiling and validation ------------------------------------------------
 
-def null_profile(spark: SparkSession, tables_dir: str, table: str = "books_raw") -> DataFrame:
-    """Present and missing values per column of one raw table, with the table's total missing."""
-    return quality.null_profile(tables.read_table(spark, tables_dir, table))
+def null_profile(spark: SparkSession, tables_dir: str,
+                 table_names: tuple[str, ...] = ("books_raw", "users_raw", "ratings_raw")) -> DataFrame:
+    """Present and missing values per column of the raw feeds, with each table's total missing."""
+    parts = [quality.null_profile(tables.read_table(spark, tables_dir, t)).select(F.lit(t).alias("table"), "*")
+             for t in table_names]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def value_frequencies(spark: SparkSession, tables_dir: str, column: str = "country") -> DataFrame:
@@ -392,6 +396,17 @@ def merge_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_table(spark, tables_dir)
 
 
+def reconcile_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating that the merge loses or multiplies, with the reason."""
+    c = cleaned_tables(spark, tables_dir)
+    return cleaning.reconcile_merge(c.ratings, c.books, c.users, tables.read_table(spark, tables_dir, "users_raw"))
+
+
+def link_book_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISBNs grouped into works: those with the same cleaned title and author, directly or in a chain."""
+    return editions.link_editions(written(cleaning.clean_books(_src(spark, tables_dir)), "books"))
+
+
 def union_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old and new merged tables stacked, duplicates and cohort labels kept."""
     merged = merged_table(spark, tables_dir)
@@ -546,6 +561,14 @@ def predict_ratings_sampled(spark: SparkSession, tables_dir: str, seed: int = DE
     return recommend.predict_ratings(recommendation.sampled_inputs(merged, seed))
 
 
+def compare_prediction_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of cosine and Euclidean predictions and of plain reader means on the same new ratings."""
+    merged = merged_table(spark, tables_dir)
+    inputs = recommendation.inputs_from_merged(merged)
+    return evaluate.compare_methods(
+        {m: written(recommend.predict_ratings(inputs, metric=m), m) for m in ("cosine", "euclidean")}, inputs.history)
+
+
 # --- evaluation ----------------------------------------------------------------
 
 def mean_absolute_error(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ WITH p AS (
            CASE year_status WHEN 'ok' THEN y WHEN 'repaired' THEN TRY_CAST(substr(date_published, 1, 4) AS INTEGER) END AS year,
            CASE WHEN (title IS NULL OR title = '') AND usable AND title_long <> '' THEN title_long
                 WHEN (title IS NULL OR title = '') AND usable AND r_title <> '' THEN r_title
-                ELSE title END AS filled_title,
+                ELSE nullif(title, '') END AS filled_title,
            CASE WHEN (publisher IS NULL OR publisher = '') AND usable AND r_publisher <> '' THEN r_publisher
                 WHEN (publisher IS NULL OR publisher = '') AND usable THEN 'Unknown'
-                ELSE publisher END AS filled_publisher
+                ELSE nullif(publisher, '') END AS filled_publisher
     FROM j
 )
 SELECT isbn, filled_title AS title, author, year, year_status, filled_publisher AS publisher, cohort FROM e

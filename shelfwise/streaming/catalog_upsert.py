@@ -3,10 +3,11 @@
 The table folder holds two parts, both versioned by the batch that wrote
 them:
 
-* ``latest/v=<n>``: one row per ISBN with the winning reply after batch n,
-  written from ``latest/v=<n-1>`` and the batch;
-* ``seen/v=<n>``: the (isbn, fingerprint) pairs of replies first seen in
-  batch n, appended.
+* ``latest/v=<n>/b=<bucket>``: one row per ISBN with the winning reply after
+  batch n, for the hash buckets that batch n touched; of each bucket the newest
+  committed version counts;
+* ``seen/v=<n>/b=<bucket>``: the (isbn, fingerprint) pairs of replies first seen
+  in batch n, appended.
 
 Merging a batch flattens and fingerprints its replies, keeps per ISBN the
 greatest reply by (fetched_at, status, fingerprint), compares it with the
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.catalog import flatten_catalog_responses
 
+# Parts of the table by a hash of the ISBN; a batch rewrites only those it touches.
+BUCKETS = 256
 FIELDS = ["parse_ok", "date_published", "title_long", "title", "publisher", "first_author"]
 OUTPUT_COLS = ["isbn", "status", "fetched_at", "parse_ok", "date_published", "title_long", "title",
                "publisher", "first_author", "n_replies"]
@@ -55,44 +58,65 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(out)
 
 
+def _bucket(isbn: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(isbn), F.lit(BUCKETS)).cast("int")
+
+
+def _current(spark: SparkSession, table_path: str, versions: list[int]) -> dict[int, str]:
+    """The newest committed folder of each bucket."""
+    found: dict[int, str] = {}
+    for version in versions:
+        fs, p = _fs(spark, os.path.join(table_path, "latest", f"v={version}"))
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("b="):
+                found[int(name[2:])] = os.path.join(table_path, "latest", f"v={version}", name)
+    return found
+
+
 def _seen(spark: SparkSession, table_path: str, upto: int) -> DataFrame:
-    return (spark.read.parquet(os.path.join(table_path, "seen"))
-                 .where(F.col("v") <= upto).select("isbn", "fp"))
+    return (spark.read.schema("isbn string, fp long, v int, b int").parquet(os.path.join(table_path, "seen"))
+                 .where(F.col("v") <= upto).select("isbn", "fp", "b"))
 
 
 def _flatten(replies: DataFrame) -> DataFrame:
     fingerprinted = replies.withColumn(
         "fp", F.xxhash64(F.col("isbn"), F.col("status"), F.col("fetched_at"), F.col("body")))
-    return flatten_catalog_responses(fingerprinted, keep=("fp",))
+    return flatten_catalog_responses(fingerprinted, keep=("fp",)).withColumn("b", _bucket(F.col("isbn")))
 
 
 def upsert_replies(spark: SparkSession, table_path: str, replies: DataFrame) -> int:
-    """Merge raw replies into the table; returns the new version number."""
+    """Merge raw replies into the table; returns the new version number. Only the
+    buckets that hold one of the batch's ISBNs are read and written."""
     versions = _versions(spark, table_path)
     last = versions[-1] if versions else 0
     version = last + 1
     flat = _flatten(replies)
     winner = F.struct(F.col("fetched_at"), F.col("status"), F.col("fp"), *[F.col(c) for c in FIELDS])
-    batch = flat.groupBy("isbn").agg(F.max(winner).alias("winner"))
-    new_seen = flat.select("isbn", "fp").distinct()
+    batch = flat.groupBy("isbn", "b").agg(F.max(winner).alias("winner"))
+    new_seen = flat.select("isbn", "fp", "b").distinct()
     if versions:
-        new_seen = new_seen.join(_seen(spark, table_path, last), ["isbn", "fp"], "left_anti")
-        old = spark.read.parquet(os.path.join(table_path, "latest", f"v={last}"))
-        batch = (old.withColumnRenamed("winner", "_old")
-                    .join(batch, "isbn", "full")
-                    .select("isbn", F.greatest("_old", "winner").alias("winner")))
-    new_seen.write.mode("overwrite").parquet(os.path.join(table_path, "seen", f"v={version}"))
-    batch.write.mode("overwrite").parquet(os.path.join(table_path, "latest", f"v={version}"))
+        touched = [r["b"] for r in flat.select("b").distinct().collect()]
+        known = _seen(spark, table_path, last).where(F.col("b").isin(touched))
+        new_seen = new_seen.join(known, ["isbn", "fp", "b"], "left_anti")
+        current = _current(spark, table_path, versions)
+        if paths := [current[b] for b in touched if b in current]:
+            old = spark.read.parquet(*paths).withColumn("b", _bucket(F.col("isbn")))
+            batch = (batch.unionByName(old.select("isbn", "b", "winner"))
+                     .groupBy("isbn", "b").agg(F.max("winner").alias("winner")))
+    for name, part in (("seen", new_seen), ("latest", batch)):
+        (part.repartition("b").write.mode("overwrite").partitionBy("b")
+             .parquet(os.path.join(table_path, name, f"v={version}")))
     return version
 
 
 def read_catalog_table(spark: SparkSession, table_path: str) -> DataFrame:
     versions = _versions(spark, table_path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version in {table_path}")
-    last = versions[-1]
-    latest = spark.read.parquet(os.path.join(table_path, "latest", f"v={last}"))
-    counts = _seen(spark, table_path, last).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_replies"))
+    paths = list(_current(spark, table_path, versions).values())
+    if not paths:
+        raise FileNotFoundError(f"no committed version with rows in {table_path}")
+    latest = spark.read.parquet(*paths)
+    counts = _seen(spark, table_path, versions[-1]).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_replies"))
     return (latest.join(counts, "isbn", "left")
                   .select("isbn", "winner.status", "winner.fetched_at", *[f"winner.{c}" for c in FIELDS],
                           F.coalesce(F.col("n_replies"), F.lit(0)).cast("bigint").alias("n_replies"))

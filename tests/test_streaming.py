@@ -88,3 +88,14 @@ def test_catalog_table_is_idempotent_and_split_independent(spark):
     assert got["111"]["title"] == "New" and got["111"]["n_replies"] == 2
     assert got["222"]["status"] == 404 and got["222"]["parse_ok"] is False
     assert got["333"]["parse_ok"] is False and got["333"]["n_replies"] == 1
+
+
+def test_a_small_batch_rewrites_only_its_bucket(spark, tmp_path):
+    schema = "isbn string, status int, body string, fetched_at timestamp"
+    many = [(str(i), 200, f'{{"book": {{"title": "T{i}"}}}}', _t(0)) for i in range(300)]
+    table = str(tmp_path / "t")
+    upsert_replies(spark, table, spark.createDataFrame(many, schema))
+    upsert_replies(spark, table, spark.createDataFrame([("7", 404, None, _t(9))], schema))
+    assert len([d for d in os.listdir(tmp_path / "t" / "latest" / "v=2") if d.startswith("b=")]) == 1
+    got = {r["isbn"]: (r["status"], r["n_replies"]) for r in read_catalog_table(spark, table).collect()}
+    assert len(got) == 300 and got["7"] == (404, 2) and got["8"] == (200, 1)

@@ -7,8 +7,8 @@ Candidates are confirmed by the exact Jaccard similarity of their full sets, lin
 are joined to components by distributed union-find, and the first line of each
 component stays.
 
-A line meets the two outermost members of each of its buckets, not all of them, so
-a bucket yields no more pairs than lines. Everything runs as DataFrame operations.
+A line meets the first member of each of its buckets and, where it is linked with
+none of them, the last, but never all of them, so pairs grow with the lines. Everything runs as DataFrame operations.
 
 Edge cases: blank lines always stay; a missing text has no lines; equal lines, also
 those of repeated rows, are one component however short they are; an empty table
@@ -22,15 +22,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import connected_components
-from shelfwise.llm.corpus import written
+from shelfwise.operators.components import connected_components
+from shelfwise.session import written
 
 SHINGLE = 5
 THRESHOLD = 0.8
 LEAST = 4
-# A word's start and the eight characters after its first; in scripts without
-# upper and lower case every character may start one.
-WORD_START = r"(?s)(?<![\p{Lu}\p{Ll}])(?=(\S.{8}))"
+# Characters in a signature's shingles; lines up to SHORT characters also have
+# bands of shorter ones, of which an edit touches fewer.
+LONG_SHINGLE, SHORT_SHINGLE, SHORT = 12, 7, 120
 
 
 def _bind(value: Column, use) -> Column:
@@ -38,16 +38,24 @@ def _bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def band_keys(line: Column) -> Column:
-    """The buckets of a line."""
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(WORD_START), F.lit(1)), lambda s: F.xxhash64(s))
+def _bands(line: Column, length: int) -> Column:
+    # From the start of each word on, and every 16 characters in longer ones, such as
+    # text without spaces.
+    starts = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{length}}}))(?:\S{{1,16}}+|.)\s*+"), F.lit(1))
+
+    def pairs(least: Column) -> Column:
+        return F.array_compact(F.array(*[
+            F.when(F.size(least) > j, F.xxhash64(F.get(least, F.lit(i)), F.get(least, F.lit(j))))
+            for i, j in combinations(range(LEAST), 2)]))
 
-    def bands(least: Column) -> Column:
-        pairs = [F.when(F.size(least) > j, F.xxhash64(F.get(least, F.lit(i)), F.get(least, F.lit(j))))
-                 for i, j in combinations(range(LEAST), 2)]
-        return F.array_compact(F.array(F.when(F.size(least) == 1, least[0]), *pairs))
+    hashes = F.transform(starts, lambda s: F.xxhash64(s))
+    return _bind(F.slice(F.sort_array(F.array_distinct(hashes)), 1, LEAST), pairs)
 
-    return _bind(F.slice(F.sort_array(F.array_distinct(hashes)), 1, LEAST), bands)
+
+def band_keys(line: Column) -> Column:
+    """The buckets of a line."""
+    return F.when(F.length(line) > SHORT, _bands(line, LONG_SHINGLE)).otherwise(
+        F.concat(_bands(line, LONG_SHINGLE), _bands(line, SHORT_SHINGLE)))
 
 
 def character_set(line: Column) -> Column:
@@ -57,6 +65,14 @@ def character_set(line: Column) -> Column:
                                         lambda s: F.xxhash64(s)))
 
 
+def similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two lines' character sets."""
+    def jaccard(sets: Column) -> Column:
+        total = F.size(sets["a"]) + F.size(sets["b"])
+        return _bind(F.size(F.array_intersect(sets["a"], sets["b"])), lambda common: common / (total - common))
+    return _bind(F.struct(character_set(a).alias("a"), character_set(b).alias("b")), jaccard)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """row, doc_id, place, line and its id; blank lines have no id."""
     return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
@@ -70,17 +86,19 @@ def line_links(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     banded = written(lines.select("id", band_keys(F.col("line")).alias("bands")).dropDuplicates(["id"]), "bands")
     buckets = banded.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    met = buckets.join(shared, "bucket")
-    pairs = met.select(F.col("id").alias("b"), F.explode(F.array("first", "last")).alias("a")).filter("a <> b")
-    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = lines.select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"])
-    sets = written(sets.select("id", character_set(F.col("line")).alias("set")), "line-sets")
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("_b")), "b"))
-    total = F.size("_a") + F.size("_b")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return both.filter(common * (1 + threshold) >= total * F.lit(threshold) - F.lit(1e-9)).select("a", "b")
+    met = written(buckets.join(shared, "bucket").select("id", "first", "last").distinct(), "met")
+    texts = written(lines.select("id", "line").join(met.select("id").distinct(), "id", "left_semi")
+                    .dropDuplicates(["id"]), "line-texts")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        both = (pairs.distinct().join(texts.select(F.col("id").alias("a"), F.col("line").alias("_a")), "a")
+                .join(texts.select(F.col("id").alias("b"), F.col("line").alias("_b")), "b"))
+        return both.filter(similarity(F.col("_a"), F.col("_b")) >= threshold - 1e-9).select("a", "b")
+
+    links = written(confirmed(met.filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))), "links")
+    linked = links.select("a").unionByName(links.select(F.col("b").alias("a")))
+    left = met.filter("first < id and id < last").select(F.col("id").alias("a"), F.col("last").alias("b"))
+    return links.unionByName(confirmed(left.join(linked, "a", "left_anti")))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -101,6 +119,6 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """The documents without their repeated lines; needs one row per doc_id."""
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("removed", i))
-    return (docs.join(repeated.select("doc_id", "removed"), "doc_id").withColumn("text", F.array_join(kept, "\n"))
+    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_removed", i))
+    return (docs.join(repeated.select("doc_id", F.col("removed").alias("_removed")), "doc_id").withColumn("text", F.array_join(kept, "\n"))
             .select(*docs.columns))

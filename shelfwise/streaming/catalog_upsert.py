@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from shelfwise.sources.catalog import flatten_catalog_responses
 
 # Parts of the table by a hash of the ISBN; a batch rewrites only those it touches.
-BUCKETS = 256
+BUCKETS = 32
 FIELDS = ["parse_ok", "date_published", "title_long", "title", "publisher", "first_author"]
 OUTPUT_COLS = ["isbn", "status", "fetched_at", "parse_ok", "date_published", "title_long", "title",
                "publisher", "first_author", "n_replies"]
@@ -105,7 +105,7 @@ def upsert_replies(spark: SparkSession, table_path: str, replies: DataFrame) ->
             batch = (batch.unionByName(old.select("isbn", "b", "winner"))
                      .groupBy("isbn", "b").agg(F.max("winner").alias("winner")))
     for name, part in (("seen", new_seen), ("latest", batch)):
-        (part.repartition("b").write.mode("overwrite").partitionBy("b")
+        (part.hint("rebalance", "b").write.mode("overwrite").partitionBy("b")
              .parquet(os.path.join(table_path, name, f"v={version}")))
     return version
 

@@ -1,24 +1,10 @@
-"""Reading the corpus tables and writing intermediate tables."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.session import new_run_dir
-
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """One Parquet table of a table folder."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared work folder and read it back.
-
-    The result no longer depends on the executors that computed it, and its
-    size is known to the planner, which then broadcasts it only if it is small.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

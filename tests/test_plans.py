@@ -47,3 +47,8 @@ def test_title_stemmer_is_arrow_batched(spark, tiny_dir):
     src = cleaning.Sources.read(spark, tiny_dir)
     plan = _plan(cleaning.clean_books(src))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_predictions_scan_the_merged_table_a_few_times(spark, merged):
+    plan = _plan(recommend.predict_ratings(recommendation.inputs_from_merged(merged)))
+    assert 0 < plan.count("/merged]") <= 4

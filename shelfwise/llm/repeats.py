@@ -36,6 +36,8 @@ from shelfwise.llm.textbytes import Block, ByteHashes, blocks, mix64
 LENGTH = 400
 GRAM = 64
 CROWDED = 10_000
+RUNS_AT_ONCE = 1_000
+FILTER_BITS = 1 << 26
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -74,6 +76,30 @@ def anchored_runs(block: Block, hashes: ByteHashes) -> tuple[np.ndarray, np.ndar
     return first, last, grams[anchor], mix64(hashes.of(first, last + LENGTH) * _ODD + shape)
 
 
+def among(rows: DataFrame, column: str, keys: DataFrame, inside: bool) -> DataFrame:
+    """The rows whose key may be in ``keys`` (key), or those whose key is certainly not.
+
+    A bitmap of fixed size, with a bit for each hashed key, is sent to all tasks. So
+    texts that no join can match need not be shuffled for it.
+    """
+    place = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts:
+        piece = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["part"] - 1) * len(piece):row["part"] * len(piece)] = piece
+    shared, at = rows.sparkSession.sparkContext.broadcast(bits), rows.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column(at).to_numpy() & (FILTER_BITS - 1)
+            found = (shared.value[bit >> 3] >> (bit & 7)) & 1 == 1
+            yield batch.filter(pa.array(found == inside))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def _runs(texts: DataFrame) -> DataFrame:
     """The runs of all texts (key, text): gram, whole, key, start, more (starts after the first)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +118,7 @@ def _runs(texts: DataFrame) -> DataFrame:
 
 def _with_bytes(texts: DataFrame, asked: DataFrame) -> DataFrame:
     """gram, key, start, more and the bytes of the asked runs."""
-    by_text = asked.groupBy("key").agg(F.collect_list(F.struct("gram", "start", "more")).alias("runs"))
+    by_text = written(asked.groupBy("key").agg(F.collect_list(F.struct("gram", "start", "more")).alias("runs")), "asked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +131,7 @@ def _with_bytes(texts: DataFrame, asked: DataFrame) -> DataFrame:
                     [gram, pa.array([batch.column(0)[row].as_py()] * len(cuts), pa.int64()), start, more,
                      pa.array(cuts, pa.binary())], names=["gram", "key", "start", "more", "data"])
 
-    return texts.dropDuplicates(["key"]).join(by_text, "key").select("key", "text", "runs").mapInArrow(
+    return among(texts, "key", by_text, True).dropDuplicates(["key"]).join(by_text, "key").select("key", "text", "runs").mapInArrow(
         run, "gram long, key long, start long, more int, data binary")
 
 
@@ -161,8 +187,12 @@ def _refine(runs: DataFrame) -> DataFrame:
             gram = table.column("gram").to_numpy()
             cut = int(np.searchsorted(gram, gram[-1])) if len(gram) else 0
             rest = table.slice(cut)
-            if cut:
-                yield _refined(table.slice(0, cut))
+            # A few buckets at a time keep the arrays small.
+            start = 0
+            while start < cut:
+                end = int(np.searchsorted(gram, gram[min(start + RUNS_AT_ONCE, cut) - 1], "right"))
+                yield _refined(table.slice(start, end - start))
+                start = end
         if rest is not None and rest.num_rows:
             yield _refined(rest)
 
@@ -215,7 +245,9 @@ def without_repeats(docs: DataFrame, columns: list[str]) -> DataFrame:
     key = F.xxhash64("text").alias("_key")
     ranges = written(repeated_ranges(docs.select(key.alias("key"), "text")), "ranges")
     source = docs.select(*[F.col(f"`{c}`") for c in columns], key, F.col("text").alias("_text"))
-    joined = source.join(ranges.withColumnRenamed("key", "_key"), "_key", "left").select(
+    with_ranges = among(source, "_key", ranges, True).join(ranges.withColumnRenamed("key", "_key"), "_key", "left")
+    without = among(source, "_key", ranges, False).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    joined = with_ranges.unionByName(without).select(
         *[F.col(f"`{c}`") for c in columns], "_text", F.col("ranges").alias("_ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,11 @@ Candidates are confirmed by the exact Jaccard similarity of their full sets, lin
 are joined to components by distributed union-find, and the first line of each
 component stays.
 
-A line meets the first member of each of its buckets and, where it is linked with
-none of them, the last, but never all of them, so pairs grow with the lines. Everything runs as DataFrame operations.
+The first member of a bucket leads it. A line meets the leaders of its buckets and,
+where it is not linked with one, a few other lines under that leader. What is then not
+yet in one component meets all other lines there, in blocks of bounded size. A parity
+map of each set rules out most pairs without their texts, and never a link. Everything
+runs as DataFrame operations.
 
 Edge cases: blank lines always stay; a missing text has no lines; equal lines, also
 those of repeated rows, are one component however short they are; an empty table
@@ -31,6 +34,10 @@ LEAST = 4
 # Characters in a signature's shingles; lines up to SHORT characters also have
 # bands of shorter ones, of which an edit touches fewer.
 LONG_SHINGLE, SHORT_SHINGLE, SHORT = 12, 7, 120
+LINES_IN_BLOCK = 5_000
+# About so many lines under a leader are met before all others. They only save work.
+MET_FIRST = 8
+MAPS = [f"map{i}" for i in range(32)]
 
 
 def _bind(value: Column, use) -> Column:
@@ -80,25 +87,75 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("id", F.when(F.trim("line") != "", F.xxhash64("line"))))
 
 
+def parity_maps(line: Column) -> Column:
+    """The number of a line's shingles, and 32 maps of 64 bits that tell of how many
+    shingles, odd or even, each bit stands for. A bit that differs between two lines
+    stands for at least one shingle that only one of them has."""
+    def bits(hashes: Column, i: int) -> Column:
+        def flip(bits: Column, h: Column) -> Column:
+            place = F.shiftright(h, 5).bitwiseAND(F.lit(63)).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        return F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(31)) == i), F.lit(0).cast("long"), flip)
+    return _bind(character_set(line), lambda hashes: F.struct(
+        F.size(hashes).alias("size"), *[bits(hashes, i).alias(name) for i, name in enumerate(MAPS)]))
+
+
+def _members(compared: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines under leaders that are not linked with all of them, with their maps;
+    ``part`` of ``parts`` is a line's block."""
+    open_ = compared.groupBy("leader").agg(F.count_if(~F.col("linked")).alias("failed"), F.count("*").alias("n")).filter(
+        "n > 1 and failed > 0").select("leader", "n", F.ceil(F.col("n") / LINES_IN_BLOCK).cast("int").alias("parts"))
+    members = written(compared.join(open_, "leader"), "members")
+    maps = texts.join(members.select("id").distinct(), "id", "left_semi").select(
+        "id", parity_maps(F.col("line")).alias("_maps")).select("id", "_maps.*")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    return written(members.join(maps, "id").withColumn("part", part), "mapped-members")
+
+
+def _possible(asking: DataFrame, asked: DataFrame, blocks: list[str], other: Column, threshold: float) -> DataFrame:
+    """Pairs (a, b) of lines x and y in the same block whose maps allow a link."""
+    differing = sum((F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}"))) for m in MAPS), F.lit(0))
+    most = (F.col("x.size") + F.col("y.size")) * F.lit((1 - threshold) / (1 + threshold)) + F.lit(1e-6)
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("leader", *blocks)]
+    return asking.alias("x").join(asked.alias("y"), [*same, other, differing <= most]).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def line_links(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs of ids (a, b) of different lines that are similar enough."""
+    """Pairs of ids (a, b) of different lines that are similar enough; they connect
+    all similar lines that share a bucket."""
     lines = _lines(docs).filter("id is not null")
     banded = written(lines.select("id", band_keys(F.col("line")).alias("bands")).dropDuplicates(["id"]), "bands")
     buckets = banded.select("id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    met = written(buckets.join(shared, "bucket").select("id", "first", "last").distinct(), "met")
-    texts = written(lines.select("id", "line").join(met.select("id").distinct(), "id", "left_semi")
-                    .dropDuplicates(["id"]), "line-texts")
+    leaders = buckets.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
+    met = written(buckets.join(leaders, "bucket").filter("leader < id").select("leader", "id").distinct(), "met")
+    ids = met.select("id").unionByName(met.select(F.col("leader").alias("id"))).distinct()
+    texts = written(lines.select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = (pairs.distinct().join(texts.select(F.col("id").alias("a"), F.col("line").alias("_a")), "a")
+    def compare(pairs: DataFrame) -> DataFrame:
+        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("line").alias("_b")), "b"))
-        return both.filter(similarity(F.col("_a"), F.col("_b")) >= threshold - 1e-9).select("a", "b")
-
-    links = written(confirmed(met.filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b"))), "links")
-    linked = links.select("a").unionByName(links.select(F.col("b").alias("a")))
-    left = met.filter("first < id and id < last").select(F.col("id").alias("a"), F.col("last").alias("b"))
-    return links.unionByName(confirmed(left.join(linked, "a", "left_anti")))
+        return both.select("a", "b", (similarity(F.col("_a"), F.col("_b")) >= threshold - 1e-9).alias("linked"))
+
+    compared = written(compare(met.select(F.col("leader").alias("a"), F.col("id").alias("b"))).select(
+        F.col("a").alias("leader"), F.col("b").alias("id"), "linked"), "compared")
+    links = compared.filter("linked").select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    members = _members(compared, texts)
+    row, column = (F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(name) for name in ("row", "column"))
+    first = members.filter(F.pmod(F.xxhash64("id", "leader"), F.ceil(F.col("n") / MET_FIRST)) == 0)
+    pairs = _possible(members.filter("not linked").withColumn("row", F.col("part")), first.select("*", row), ["row"],
+                      F.col("x.id") != F.col("y.id"), threshold)
+    links = links.unionByName(written(compare(pairs).filter("linked").select("a", "b"), "first-links"))
+
+    components = written(connected_components(links), "line-components")
+    placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").join(
+        components.select(F.col("node").alias("leader"), F.col("component").alias("theirs")), "leader", "left")
+    placed = written(placed.withColumn("component", F.coalesce("component", "id")).withColumn(
+        "apart", F.col("component") != F.coalesce("theirs", "leader")), "placed-members")
+    once = (F.col("x.component") != F.col("y.component")) & (~F.col("y.apart") | (F.col("x.id") < F.col("y.id")))
+    pairs = _possible(placed.filter("apart").select("*", F.col("part").alias("row"), column),
+                      placed.select("*", row, F.col("part").alias("column")), ["row", "column"], once, threshold)
+    return links.unionByName(compare(pairs).filter("linked").select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

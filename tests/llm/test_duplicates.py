@@ -136,6 +136,28 @@ def test_repeated_lines_keep_the_first(spark):
     assert cleaned == {0: texts[0], 1: "", 2: None, 3: "", 4: " \nmenu x"}
 
 
+@pytest.mark.parametrize("block", [5_000, 20])
+def test_near_copies_behind_a_common_beginning(spark, monkeypatch, block):
+    # Small blocks make the lines under a leader meet in many parts.
+    monkeypatch.setattr(lines, "LINES_IN_BLOCK", block)
+    common = " ".join(words(60, 24))
+    texts = [f"{common} {' '.join(words(100 + i, 14))}" for i in range(60)]
+    copies = [t + " end" for t in texts]
+
+    def shingles(t):
+        return {t[i:i + 5] for i in range(len(t) - 4)}
+
+    # Pairs that share a bucket have to be joined, and no others.
+    docs = documents(spark, texts + copies)
+    keys = {r[0]: set(r[1]) for r in docs.select("doc_id", lines.band_keys(docs.text)).collect()}
+    sets = [shingles(t) for t in texts + copies]
+    linked = [(i, j) for i in range(120) for j in range(i) if keys[i] & keys[j]
+              and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    roots = _roots(range(120), linked)
+    removed = {r["doc_id"] for r in lines.repeated_lines(docs).collect() if r["removed"]}
+    assert removed == {i for i in range(120) if roots[i] != i} and len(removed) >= 50
+
+
 def test_line_similarity(spark):
     df = spark.createDataFrame([("abcdefgh", "abcdefgx"), ("ab", "ab"), ("ab", "ac")], "a string, b string")
     got = [r[0] for r in df.select(lines.similarity(df.a, df.b)).collect()]

@@ -4,9 +4,9 @@ Emails, IP addresses, card and phone numbers in their plain format are found by
 pattern and check digit. What is written less regularly is found by a semi-Markov
 CRF. It scores whole candidate segments of up to ``MAX_TOKENS`` tokens with
 features of the complete span (digits, separators, check digit, length), and a
-dynamic program chooses boundaries and types of all segments together. Text
-without a digit or ``@`` can't be part of an entity, so the program runs on each
-stretch around such tokens by itself; this gives the same result as one run over
+dynamic program chooses boundaries and types of all segments together. A segment
+without a digit or ``@`` can't be an entity, so the program runs on each stretch
+within reach of such tokens by itself; this gives the same result as one run over
 the whole text.
 
 The CRF learns from plain-format spans of a bounded sample, each also shown in a
@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 KINDS = ["email", "ip", "card", "phone"]
 MAX_TOKENS = 6
 ROWS_AT_ONCE = 256
+# Tokens whose segments' features are held at once.
+TOKENS_AT_ONCE = 200
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -106,41 +108,46 @@ class SpanModel:
         self.follows = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
 
     @staticmethod
-    def features(tokens: list[str]) -> np.ndarray:
-        """By segment's end and length; lengths that do not fit stay 0."""
-        out = np.zeros((len(tokens), MAX_TOKENS, len(span_features(["0"]))))
-        for end in range(len(tokens)):
+    def features(tokens: list[str], first: int = 0, last: int | None = None) -> np.ndarray:
+        """By segment's end, from ``first`` to before ``last``, and length. Segments that
+        do not fit or have no digit or ``@`` stay 0."""
+        ends = range(len(tokens))[first:last]
+        out = np.zeros((len(ends), MAX_TOKENS, len(span_features(["0"]))))
+        for i, end in enumerate(ends):
+            possible = False
             for length in range(min(end + 1, MAX_TOKENS)):
-                out[end, length] = span_features(tokens[end - length:end + 1])
+                possible = possible or bool(TRIGGER.search(tokens[end - length]))
+                if possible:
+                    out[i, length] = span_features(tokens[end - length:end + 1])
         return out
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """By segment's end, length and label."""
-        n = len(features)
-        out = np.full((n, MAX_TOKENS, len(KINDS) + 1), -np.inf)
-        out[..., :-1] = features @ self.weights.T
+        out = np.full((len(features), MAX_TOKENS, len(KINDS) + 1), -np.inf)
+        out[..., :-1] = np.where(features[..., :1] > 0, features @ self.weights.T, -np.inf)
         out[:, 0, -1] = 0.0
-        out[np.arange(n)[:, None] < np.arange(MAX_TOKENS)] = -np.inf
         return out
 
     def best(self, tokens: list[str]) -> list[tuple[int, int, int]]:
         """(first token, last token, kind) of the best joint segmentation."""
-        scores = self.scores(self.features(tokens))
         n, labels = len(tokens), len(KINDS) + 1
         value = np.full((n + 1, labels), -np.inf)
         value[0, -1] = 0.0
-        back = {}
+        back = np.zeros((n + 1, labels, 2), np.int32)
         for end in range(n):
+            at = end % TOKENS_AT_ONCE
+            if at == 0:
+                scores = self.scores(self.features(tokens, end, end + TOKENS_AT_ONCE))
             for label in range(labels):
                 for length in range(min(end + 1, MAX_TOKENS)):
                     before = value[end - length] + self.follows[:, label]
-                    total = before.max() + scores[end, length, label]
+                    total = before.max() + scores[at, length, label]
                     if total > value[end + 1, label]:
                         value[end + 1, label] = total
-                        back[end + 1, label] = (end - length, int(before.argmax()))
+                        back[end + 1, label] = end - length, before.argmax()
         found, at, label = [], n, int(value[n].argmax())
         while at:
-            start, previous = back[at, label]
+            start, previous = map(int, back[at, label])
             if label < len(KINDS):
                 found.append((start, at - 1, label))
             at, label = start, previous
@@ -194,14 +201,14 @@ class SpanModel:
 
 
 def _stretches(text: str) -> Iterator[list[re.Match]]:
-    """Runs of tokens around tokens with a digit or ``@``; two such tokens with
-    MAX_TOKENS - 1 or more others between them can't share an entity."""
+    """Runs of tokens that can share an entity with a digit or ``@``, each with one more
+    token after it. That one is in no entity, so what follows does not depend on the run."""
     tokens = list(TOKEN.finditer(text))
     hits = [i for i, m in enumerate(tokens) if TRIGGER.search(m[0])]
     first = 0
     for k, i in enumerate(hits):
-        if k + 1 == len(hits) or hits[k + 1] - i >= MAX_TOKENS:
-            yield tokens[max(hits[first] - 1, 0):i + 2]
+        if k + 1 == len(hits) or hits[k + 1] - i >= 2 * MAX_TOKENS:
+            yield tokens[max(hits[first] - MAX_TOKENS + 1, 0):i + MAX_TOKENS + 1]
             first = k + 1
 
 
@@ -214,15 +221,13 @@ def _added(text: str, plain: list[tuple[int, int, int]], model: SpanModel) -> li
     for run in _stretches(text):
         if all(taken[m.start() + TRIGGER.search(m[0]).start()] for m in run if TRIGGER.search(m[0])):
             continue
-        # Bounded pieces keep the program's memory flat on texts made of numbers.
-        for piece in (run[i:i + 200] for i in range(0, len(run), 200)):
-            for first, last, kind in model.best([m[0] for m in piece]):
-                start, end = piece[first].start(), piece[last].end()
-                inner = text[start:end]
-                start += len(inner) - len(inner.lstrip(PUNCTUATION))
-                end -= len(inner) - len(inner.rstrip(PUNCTUATION))
-                if start < end and not taken[start:end].any():
-                    found.append((start, kind, end))
+        for first, last, kind in model.best([m[0] for m in run]):
+            start, end = run[first].start(), run[last].end()
+            inner = text[start:end]
+            start += len(inner) - len(inner.lstrip(PUNCTUATION))
+            end -= len(inner) - len(inner.rstrip(PUNCTUATION))
+            if start < end and not taken[start:end].any():
+                found.append((start, kind, end))
     return found
 
 

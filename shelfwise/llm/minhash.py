@@ -107,8 +107,8 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _key():
-    """doc_id, or for a row without one a hash of its text."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    """A hash of doc_id and text: unrelated texts may share a doc_id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -126,7 +126,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
     texts = docs.select(_key().alias("key"), "text").join(wanted.select("key"), "key", "left_semi").select("text")
     sets = texts.mapInArrow(run, "node long, shingles array<long>")
-    # Rows that share a key may bring sets that nobody asked for, or a set twice.
+    # Equal rows bring a set twice.
     return sets.dropDuplicates(["node"])
 
 
@@ -215,8 +215,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
 
 
 def keep_one(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents without near-duplicates of another one. Rows that repeat a kept
-    doc_id go too; documents without words all stay."""
+    """The documents without near-duplicates of another one. Of rows with the same
+    doc_id and text one stays; other documents without words all stay."""
     placed, kept = _components(docs, size, threshold)
     keys = written(kept.select("first.key").unionByName(placed.filter("component is null").select("key")), "kept")
     keyed = docs.withColumn("_key", _key()).join(keys.withColumnRenamed("key", "_key"), "_key", "left_semi")

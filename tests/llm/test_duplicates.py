@@ -83,6 +83,13 @@ def test_keep_one_keeps_one_row_of_each_group(spark):
     assert Counter(r["doc_id"] for r in kept) == {1: 1, None: 1, 7: 1}
 
 
+def test_keep_one_keeps_all_texts_of_a_doc_id(spark):
+    texts = [" ".join(words(i, 40)) for i in range(5)]
+    rows = [(0, t, "en", "s", 1) for t in texts] + [(0, texts[0], "en", "s", 1), (0, texts[1] + " end", "en", "s", 1)]
+    kept = [r["text"] for r in minhash.keep_one(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(kept) == 5 and {t.removesuffix(" end") for t in kept} == set(texts)
+
+
 def test_equal_signature_coordinates_estimate_similarity():
     pick = np.random.default_rng(0)
     common, mine, theirs = (pick.integers(0, 1 << 63, n, np.uint64) for n in (700, 150, 150))

@@ -2,7 +2,7 @@
 
 Every known word adds its log frequency per language. An unseen word is scored
 by the longest character n-grams of it that are known. The model is learned from
-a bounded sample of labelled texts, so it always fits in a task's memory.
+a bounded sample of each language's labelled texts, so rare languages are learned too.
 
 Edge cases: a text that is missing or has no letter is ``und`` with score 0;
 without any labelled text everything is ``und``; equal scores go to the language
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -58,16 +58,25 @@ def _log_frequencies(counts: dict[str, dict[str, float]], languages: list[str])
 def learn(labelled: DataFrame, sample_documents: int = 5_000, max_words: int = 150_000) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang).
 
-    sample_documents: about so many texts, chosen by a hash of doc_id, are read.
-    max_words: so many of the (language, word) counts, the most frequent first,
-    are kept. Words seen once are left to the n-grams.
+    sample_documents: about so many texts of each language, chosen by a hash, are read.
+    max_words: so many of the (language, word) counts are kept. Languages take turns,
+    each with its most frequent words first, so small ones keep theirs. Words seen
+    once are left to the n-grams.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = sample_documents / max(usable.count(), 1)
-    chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(min(share, 1.0) * (1 << 30))))
+    sizes = {lang: n for lang, n in usable.groupBy("lang").count().collect()}
+    shares = {lang: min(sample_documents / n, 1.0) for lang, n in sizes.items()}
+    cut = {lang: share for lang, share in shares.items() if share < 1}
+    least = F.lit(1 << 30)
+    if cut:
+        bounds = F.create_map(*[F.lit(x) for lang, share in cut.items() for x in (lang, int(share * (1 << 30)))])
+        least = F.coalesce(F.element_at(bounds, F.col("lang")), least)
+    chosen = usable.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < least)
     tokens = chosen.select("lang", F.explode(F.regexp_extract_all(
         F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    rows = tokens.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(max_words).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    rows = tokens.groupBy("lang", "word").count().withColumn("place", place).orderBy(
+        "place", "lang").limit(max_words).select("lang", "word", "count").collect()
 
     by_word: dict[str, dict[str, float]] = defaultdict(dict)
     by_gram: dict[int, dict[str, dict[str, float]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(float)))
@@ -89,7 +98,7 @@ def learn(labelled: DataFrame, sample_documents: int = 5_000, max_words: int = 1
         names, logs = _log_frequencies(by_gram[size], languages)
         grams += names
         parts.append(logs)
-    prior = np.array([float(total[lang]) for lang in languages])
+    prior = np.array([total[lang] / shares[lang] for lang in languages])
     return LanguageModel(languages, {w: i for i, w in enumerate(words)},
                          {g: i for i, g in enumerate(grams, len(words))},
                          np.concatenate(parts).astype(np.float32), np.log(prior / prior.sum()))

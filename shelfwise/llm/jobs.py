@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import langid, lines, merkle, minhash, mixing, pii, rendering, repeats, sharding, tiling
+from shelfwise.llm import (langid, lines, manifest, merkle, minhash, mixing, pii, rendering, repeats, sharding, tiling,
+                           tokencounts, vectorcodes)
 from shelfwise.llm.corpus import read_corpus
+from shelfwise.session import written
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 SHARDS = 24
@@ -93,3 +98,38 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def render_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title and visible text of all web pages, laid out as a browser shows them."""
     return rendering.render_pages(read_corpus(spark, tables_dir, "pages"))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, tokenizer: str = "byte_bpe_50k.json",
+                 most: int = 1024) -> DataFrame:
+    """Tokens of all documents by one of the tokenizers in the folder TOKENIZER_DIR, and
+    which documents have more than a context of ``most`` tokens holds."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as f:
+        counted = tokencounts.count_tokens(read_corpus(spark, tables_dir), f.read(), ["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > most)
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents with every row's proof, checked against copies of which
+    about a fifth were changed: their texts' capital letters A-Z became small ones."""
+    docs = read_corpus(spark, tables_dir)
+    fields = {name: F.col(name) for name in manifest.FIELDS}
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaf = manifest.leaf_hash(fields)
+    seen = F.when(changed, manifest.leaf_hash(fields | {"text": small})).otherwise(leaf)
+    rows = docs.select(F.col("source").alias("grp"), F.struct("doc_id", seen.alias("seen")).alias("key"), leaf.alias("leaf"))
+    return manifest.manifest(rows).select(
+        "key.doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("path")).cast("binary"), 256).alias(
+            "proof_sha256"), manifest.folded_root(F.col("key.seen"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all usable embeddings, two hexadecimal digits for each of eight parts, with
+    the error of each code, of its label's rows together, and a digest of the codebooks."""
+    coded, books = vectorcodes.compress(read_corpus(spark, tables_dir, "embeddings"), ["vec_id", "label"])
+    digits = F.transform("entries", lambda e: F.lower(F.lpad(F.hex(e), 2, "0")))
+    coded = written(coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error"), "vector-codes")
+    return vectorcodes.summed_by(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"))

@@ -6,6 +6,8 @@ on it instead of running the flow twice.
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import text as tx
 from shelfwise.operators import enrich, names, repair, titles
-from shelfwise.session import written
+from shelfwise.session import new_run_dir, written
 from shelfwise.sources.catalog import flatten_catalog_responses, latest_replies
 from shelfwise.sources.tables import nullify_tokens, read_table
 
@@ -172,3 +174,29 @@ class Cleaned:
     merged: DataFrame
 
 
+def write_by_cohort(df: DataFrame, path: str) -> DataFrame:
+    """Write a table partitioned by cohort and read it back in the same column order."""
+    df.write.mode("errorifexists").partitionBy("cohort").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def clean_sources(src: Sources, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> Cleaned:
+    """Clean the three feeds, write them per cohort, merge the written tables
+    and write the merged table per cohort.
+
+    The three cleanings do not depend on each other, so their writes are
+    submitted together from three threads; the scheduler runs their stages
+    side by side when one of them alone does not fill the cluster.
+    """
+    out_dir = out_dir or new_run_dir(src.ratings.sparkSession, "cleaned")
+    plans = {
+        "books": lambda: clean_books(src),
+        "users": lambda: clean_users(src.users, src.country_aliases, seed),
+        "ratings": lambda: clean_ratings(src.ratings, src.isbn_fixes),
+    }
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        futures = {name: pool.submit(lambda n=name, p=plan: write_by_cohort(p(), os.path.join(out_dir, n)))
+                   for name, plan in plans.items()}
+        done = {name: f.result() for name, f in futures.items()}
+    merged = write_by_cohort(merge_cohort(done["ratings"], done["books"], done["users"]), os.path.join(out_dir, "merged"))
+    return Cleaned(done["books"], done["users"], done["ratings"], merged)

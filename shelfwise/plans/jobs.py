@@ -10,7 +10,6 @@ also cuts the lineage of the later steps.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +29,6 @@ def _src(spark: SparkSession, tables_dir: str) -> Sources:
     return Sources.read(spark, tables_dir)
 
 
-def _write_by_cohort(df: DataFrame, path: str) -> DataFrame:
-    """Write a table partitioned by cohort and read it back in the same column order."""
-    df.write.mode("errorifexists").partitionBy("cohort").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
@@ -53,31 +46,12 @@ def _fixed_books(src: Sources) -> DataFrame:
 
 def cleaned_tables(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
                    out_dir: str | None = None) -> cleaning.Cleaned:
-    """Clean the three feeds, write them per cohort, merge the written tables
-    and write the merged table per cohort.
-
-    The three cleanings do not depend on each other, so their writes are
-    submitted together from three threads; the scheduler runs their stages
-    side by side when one of them alone does not fill the cluster.
+    """Clean the three feeds, merge them and write all four tables per cohort.
 
     The tables are cleaned anew on every call. To share them between reports, give
     an ``out_dir`` and read it with :func:`read_cleaned_tables`.
     """
-    out_dir = out_dir or new_run_dir(spark, "cleaned")
-    src = _src(spark, tables_dir)
-    plans = {
-        "books": lambda: cleaning.clean_books(src),
-        "users": lambda: cleaning.clean_users(src.users, src.country_aliases, seed),
-        "ratings": lambda: cleaning.clean_ratings(src.ratings, src.isbn_fixes),
-    }
-    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
-        futures = {name: pool.submit(lambda n=name, p=plan: _write_by_cohort(p(), os.path.join(out_dir, n)))
-                   for name, plan in plans.items()}
-        written = {name: f.result() for name, f in futures.items()}
-    books, users, ratings = written["books"], written["users"], written["ratings"]
-    merged = _write_by_cohort(cleaning.merge_cohort(ratings, books, users),
-                              os.path.join(out_dir, "merged"))
-    return cleaning.Cleaned(books, users, ratings, merged)
+    return cleaning.clean_sources(_src(spark, tables_dir), seed, out_dir)
 
 
 _CLEANED_COLS = {
@@ -358,7 +332,7 @@ def clean_users(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED)
     """Cleaned readers, written per cohort, with missing counts before and after."""
     src = _src(spark, tables_dir)
     run = new_run_dir(spark, "clean-users")
-    users = _write_by_cohort(cleaning.clean_users(src.users, src.country_aliases, seed),
+    users = cleaning.write_by_cohort(cleaning.clean_users(src.users, src.country_aliases, seed),
                              os.path.join(run, "users"))
     reports.table_checks(src.users, "users", "raw").unionByName(
         reports.table_checks(users, "users", "clean")).write.parquet(os.path.join(run, "profile"))
@@ -369,7 +343,7 @@ def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned ratings, written per cohort, with format, type and range audit counts."""
     src = _src(spark, tables_dir)
     run = new_run_dir(spark, "clean-ratings")
-    ratings = _write_by_cohort(cleaning.clean_ratings(src.ratings, src.isbn_fixes),
+    ratings = cleaning.write_by_cohort(cleaning.clean_ratings(src.ratings, src.isbn_fixes),
                                os.path.join(run, "ratings"))
     (ratings.groupBy("cohort")
             .agg(F.count_if(~F.col("isbn_ok")).alias("bad_isbn"),
@@ -384,7 +358,7 @@ def clean_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts before and after cleaning."""
     src = _src(spark, tables_dir)
     run = new_run_dir(spark, "clean-books")
-    books = _write_by_cohort(cleaning.clean_books(src), os.path.join(run, "books"))
+    books = cleaning.write_by_cohort(cleaning.clean_books(src), os.path.join(run, "books"))
     reports.table_checks(src.books, "books", "raw", isbn="isbn", year="year").unionByName(
         reports.table_checks(books, "books", "clean", isbn="isbn", year="year")) \
         .write.parquet(os.path.join(run, "profile"))

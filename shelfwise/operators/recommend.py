@@ -14,8 +14,9 @@ t, rounded to 9 places. Then:
   mean being the isbn's mean history rating: branch ``weighted``.
 
 Plan shape. Predictions depend on (reader, title) only, so targets are
-deduplicated to those pairs first. Scores for term-sharing pairs come from a
-join on (reader, term). Pairs sharing no term all score the same constant for
+deduplicated to those pairs first. Near candidates are looked for first, and all
+others that share a term only where a target has too few near ones: a very active
+reader has near ones for almost every title. Pairs sharing no term all score the same constant for
 a given pair of vector kinds (unit or zero), so only each reader's first k
 unit-vector and first k zero-vector candidates by isbn can ever fill a place
 beyond the term-sharing ones; those 2k rows per target are added instead of
@@ -26,11 +27,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.features import documents, has_terms, title_vectors
-from shelfwise.operators.similarity import cosine_score, euclidean_score, shared_term_dots
+from shelfwise.operators.similarity import (NEAR, cosine_score, euclidean_score, near_titles, search_widening,
+                                             shared_term_dots, whole_vectors)
 from shelfwise.session import written
 
 PREDICTION_COLS = ["rating_id", "user_id", "isbn", "title", "rating", "predicted_rating", "branch"]
@@ -104,37 +106,44 @@ def ranked_places(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "
     if metric not in ("cosine", "euclidean"):
         raise ValueError("metric must be 'cosine' or 'euclidean'")
     ready = ready or prepare(inp, unit)
-    cands = candidate_documents(replace(inp, history=ready.history), ready.docs)
-    tgt = target_titles(inp.targets)
-    dots = positive_dots(tgt, cands, ready.vectors)
+    cands = written(candidate_documents(replace(inp, history=ready.history), ready.docs), "candidates")
 
-    def score(t_has, c_has, dot):
+    def score(t_has: Column, c_has: Column, dot: Column) -> Column:
         return cosine_score(dot) if metric == "cosine" else euclidean_score(t_has, c_has, dot)
 
-    pos = (dots.join(cands.select("user_id", "ctitle", "isbn", "m"), ["user_id", "ctitle"])
-               .select("user_id", "ttitle", "isbn", "ctitle", "m",
-                       score(F.lit(True), F.lit(True), F.col("dot")).alias("score")))
     first_k = Window.partitionBy("user_id", "c_has").orderBy("isbn", "ctitle")
     # Where a book counts once, its other titles must not use up the first k.
     each = cands if not distinct else cands.groupBy("user_id", "isbn", "c_has").agg(
         F.min("ctitle").alias("ctitle"), F.max("m").alias("m"))
-    fill = (each.withColumn("_r", F.row_number().over(first_k)).where(F.col("_r") <= k)
-                 .join(tgt, "user_id")
-                 .select("user_id", "ttitle", "isbn", "ctitle", "m",
-                         score(F.col("t_has"), F.col("c_has"), F.lit(0.0)).alias("score")))
-    entries = (pos.unionByName(fill)
-                  .groupBy("user_id", "ttitle", "isbn", "ctitle")
-                  .agg(F.max("score").alias("score"), F.max("m").alias("m")))
-    if distinct:
-        entries = (entries.groupBy("user_id", "ttitle", "isbn").agg(F.max("score").alias("score"))
-                          .withColumn("_copies", F.lit(1)).withColumn("ctitle", F.lit(None).cast("string")))
-    else:
-        entries = entries.withColumn("_copies", F.least(F.col("m"), F.lit(k)).cast("int"))
-    expanded = entries.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    w = Window.partitionBy("user_id", "ttitle").orderBy(F.desc("score"), "isbn", "ctitle", "_copy")
-    return (expanded.withColumn("place", F.row_number().over(w).cast("int"))
-                    .where(F.col("place") <= k)
-                    .select("user_id", "ttitle", "place", "isbn", "score"))
+    apart = each.withColumn("_r", F.row_number().over(first_k)).where(F.col("_r") <= k)
+    whole = written(whole_vectors(ready.vectors), "whole-vectors")
+    offered = cands.where("c_has").select("user_id", "ctitle").distinct().join(
+        whole.withColumnRenamed("title", "ctitle"), "ctitle")
+    asked = whole.withColumnRenamed("title", "ttitle")
+
+    def search(targets: DataFrame, least: float) -> DataFrame:
+        dots = near_titles(targets.join(asked, "ttitle"), offered, ["user_id"], "ttitle", "ctitle", least)
+        entries = (dots.join(cands.select("user_id", "ctitle", "isbn", "m"), ["user_id", "ctitle"])
+                   .select("user_id", "ttitle", "isbn", "ctitle", "m",
+                           score(F.lit(True), F.lit(True), F.col("dot")).alias("score")))
+        if not least or metric == "euclidean":
+            fill = apart.join(targets, "user_id").select(
+                "user_id", "ttitle", "isbn", "ctitle", "m", score(F.col("t_has"), F.col("c_has"), F.lit(0.0)).alias("score"))
+            entries = entries.unionByName(fill).groupBy("user_id", "ttitle", "isbn", "ctitle").agg(
+                F.max("score").alias("score"), F.max("m").alias("m"))
+        if distinct:
+            entries = (entries.groupBy("user_id", "ttitle", "isbn").agg(F.max("score").alias("score"))
+                       .withColumn("_copies", F.lit(1)).withColumn("ctitle", F.lit(None).cast("string")))
+        else:
+            entries = entries.withColumn("_copies", F.least(F.col("m"), F.lit(k)).cast("int"))
+        expanded = entries.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        w = Window.partitionBy("user_id", "ttitle").orderBy(F.desc("score"), "isbn", "ctitle", "_copy")
+        return (expanded.withColumn("place", F.row_number().over(w).cast("int"))
+                .where(F.col("place") <= k)
+                .select("user_id", "ttitle", "place", "isbn", "score"))
+
+    reached = score(F.lit(True), F.lit(True), F.lit(NEAR))
+    return search_widening(target_titles(inp.targets), ["user_id", "ttitle"], k, search, reached)
 
 
 def predict_by_title(history: DataFrame, places: DataFrame) -> DataFrame:

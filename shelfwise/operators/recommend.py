@@ -25,6 +25,7 @@ every non-sharing pair. No step pairs every target with every candidate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,9 +101,10 @@ def positive_dots(tgt: DataFrame, cands: DataFrame, vectors: DataFrame) -> DataF
     return shared_term_dots(tv, cv, ["user_id"], "ttitle", "ctitle")
 
 
-def ranked_places(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "row",
-                  distinct: bool = False, ready: Prepared | None = None) -> DataFrame:
-    """(user_id, ttitle, place, isbn, score): the top-k places per target."""
+def place_finder(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "row",
+                 distinct: bool = False, ready: Prepared | None = None) -> Callable[[DataFrame], DataFrame]:
+    """What finds the top-k places of any targets (user_id, ttitle, t_has): user_id, ttitle,
+    place, isbn, score. The candidates are prepared once."""
     if metric not in ("cosine", "euclidean"):
         raise ValueError("metric must be 'cosine' or 'euclidean'")
     ready = ready or prepare(inp, unit)
@@ -143,7 +145,13 @@ def ranked_places(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "
                 .select("user_id", "ttitle", "place", "isbn", "score"))
 
     reached = score(F.lit(True), F.lit(True), F.lit(NEAR))
-    return search_widening(target_titles(inp.targets), ["user_id", "ttitle"], k, search, reached)
+    return lambda targets: search_widening(targets, ["user_id", "ttitle"], k, search, reached)
+
+
+def ranked_places(inp: Inputs, k: int = 3, metric: str = "cosine", unit: str = "row",
+                  distinct: bool = False, ready: Prepared | None = None) -> DataFrame:
+    """(user_id, ttitle, place, isbn, score): the top-k places per target."""
+    return place_finder(inp, k, metric, unit, distinct, ready)(target_titles(inp.targets))
 
 
 def predict_by_title(history: DataFrame, places: DataFrame) -> DataFrame:

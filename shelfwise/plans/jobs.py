@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import activity, editions, enrich, evaluate, features, names, quality, recommend, repair
-from shelfwise.operators import similarity, titles
+from shelfwise.operators import reading_list, similarity, titles
 from shelfwise.plans import cleaning, recommendation, reports
 from shelfwise.plans.cleaning import DEFAULT_SEED, Sources
 from shelfwise.session import new_run_dir, written
@@ -543,6 +543,13 @@ def compare_prediction_methods(spark: SparkSession, tables_dir: str) -> DataFram
         {m: written(recommend.predict_ratings(inputs, metric=m), m) for m in ("cosine", "euclidean")}, inputs.history)
 
 
+def recommend_books_to_readers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each reader with a history, the k new books that they haven't rated in either
+    cohort and are predicted to rate highest."""
+    c = cleaned_tables(spark, tables_dir)
+    return reading_list.books_to_read(recommendation.inputs_from_merged(c.merged), c.ratings, k)
+
+
 # --- evaluation ----------------------------------------------------------------
 
 def mean_absolute_error(spark: SparkSession, tables_dir: str) -> DataFrame:

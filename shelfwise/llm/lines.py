@@ -37,7 +37,9 @@ LONG_SHINGLE, SHORT_SHINGLE, SHORT = 12, 7, 120
 LINES_IN_BLOCK = 5_000
 # About so many lines under a leader are met before all others. They only save work.
 MET_FIRST = 8
-MAPS = [f"map{i}" for i in range(32)]
+MAPS = [f"map{i}" for i in range(16)]
+# A key with so large a share of the rows is joined by broadcast; there are at most 1,000.
+HOT_SHARE = 0.001
 
 
 def _bind(value: Column, use) -> Column:
@@ -84,20 +86,29 @@ def _lines(docs: DataFrame) -> DataFrame:
     """row, doc_id, place, line and its id; blank lines have no id."""
     return (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
             .select("row", "doc_id", F.posexplode_outer(F.split("text", "\n", -1)).alias("place", "line"))
-            .withColumn("id", F.when(F.trim("line") != "", F.xxhash64("line"))))
+            .withColumn("id", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line"))))
 
 
 def parity_maps(line: Column) -> Column:
-    """The number of a line's shingles, and 32 maps of 64 bits that tell of how many
+    """The number of a line's shingles, and 16 maps of 64 bits that tell of how many
     shingles, odd or even, each bit stands for. A bit that differs between two lines
     stands for at least one shingle that only one of them has."""
-    def bits(hashes: Column, i: int) -> Column:
-        def flip(bits: Column, h: Column) -> Column:
-            place = F.shiftright(h, 5).bitwiseAND(F.lit(63)).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-        return F.aggregate(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(31)) == i), F.lit(0).cast("long"), flip)
-    return _bind(character_set(line), lambda hashes: F.struct(
-        F.size(hashes).alias("size"), *[bits(hashes, i).alias(name) for i, name in enumerate(MAPS)]))
+    def flip(bits: Column, h: Column) -> Column:
+        place = F.shiftright(h, 4).bitwiseAND(F.lit(63)).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    def part(hashes: Column, mask: int, value: int) -> Column:
+        return F.filter(hashes, lambda h: h.bitwiseAND(F.lit(mask)) == value)
+
+    # The hashes are dealt by their last four bits, in two steps of two.
+    def quarter(hashes: Column, i: int) -> Column:
+        return _bind(part(hashes, 3, i), lambda some: F.struct(*[
+            F.aggregate(part(some, 12, 4 * j), F.lit(0).cast("long"), flip).alias(f"map{i + 4 * j}") for j in range(4)]))
+
+    return _bind(_bind(character_set(line), lambda hashes: F.struct(
+        F.size(hashes).alias("size"), *[quarter(hashes, i).alias(f"quarter{i}") for i in range(4)])),
+        lambda all_: F.struct(all_["size"].alias("size"), *[
+            all_[f"quarter{i % 4}"][name].alias(name) for i, name in enumerate(MAPS)]))
 
 
 def _members(compared: DataFrame, texts: DataFrame) -> DataFrame:
@@ -158,17 +169,33 @@ def line_links(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return links.unionByName(compare(pairs).filter("linked").select("a", "b"))
 
 
+def _with_first(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The rows of the groups with their group's ``first``. ``share`` is how many rows each
+    group has; the few largest ones are broadcast, so their rows stay where they are."""
+    groups = written(groups.select(key, "first", "share"), "groups")
+    hot = F.col("share") >= F.lit(max(rows.count() * HOT_SHARE, 1.0))
+    found = rows.join(F.broadcast(groups.filter(hot).select(key, F.col("first").alias("_hot"))), key, "left")
+    # Rows that have their group are spread by a key that no group bears.
+    spread = found.withColumn("_key", F.when(F.col("_hot").isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns)))
+    rest = groups.filter(~hot).select(F.col(key).alias("_key"), F.col("first").alias("_first"))
+    return (spread.join(rest, "_key", "left").withColumn("first", F.coalesce("_hot", "_first"))
+            .filter("first is not null").drop("_hot", "_first", "_key"))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: doc_id, n_lines, and the places (from 0) of the lines to
     remove, because a similar line comes earlier in the corpus."""
     places = written(_lines(docs).select("row", "doc_id", "place", "id"), "lines")
     components = connected_components(line_links(docs, threshold)).withColumnRenamed("node", "id")
-    grouped = places.filter("id is not null").join(components, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
     here = F.struct("doc_id", "row", "place")
-    first = grouped.groupBy("component").agg(F.min(here).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    removed = (grouped.join(first, "component").filter(here != F.col("first")).groupBy("row")
-               .agg(F.sort_array(F.collect_list("place")).alias("removed")))
+    # First per distinct line, then per component.
+    lines = places.filter("id is not null").groupBy("id").agg(F.min(here).alias("own_first"), F.count("*").alias("copies"))
+    lines = written(lines.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), "first-lines")
+    groups = lines.groupBy("component").agg(F.min("own_first").alias("first"), F.sum("copies").alias("n"),
+                                            F.count("*").alias("lines")).filter("n > 1")
+    firsts = _with_first(lines, groups.withColumn("share", F.col("lines")), "component").select("id", "first", "copies")
+    removed = (_with_first(places.filter("id is not null"), firsts.withColumn("share", F.col("copies")), "id")
+               .filter(here != F.col("first")).groupBy("row").agg(F.sort_array(F.collect_list("place")).alias("removed")))
     documents = places.groupBy("row", "doc_id").agg(F.count("place").alias("n_lines"))
     return documents.join(removed, "row", "left").select(
         "doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))

@@ -86,6 +86,14 @@ def filled_publisher(col: Column) -> Column:
     return F.when(missing, found).otherwise(col)
 
 
+def fill_all(df: DataFrame) -> DataFrame:
+    """Years, titles and publishers filled from the attached reply, with ``year_status``."""
+    year, status = repaired_year(F.col("year"))
+    title, _ = filled_title(F.col("title"))
+    return df.withColumns({"year": year, "year_status": status, "title": title,
+                           "publisher": filled_publisher(F.col("publisher"))})
+
+
 def completed_author(cleaned: Column) -> Column:
     """A cleaned one-token author becomes the reply's first author, cleaned,
     when that has two or more tokens."""

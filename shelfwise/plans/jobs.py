@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import activity, editions, enrich, evaluate, features, names, quality, recommend, repair
-from shelfwise.operators import reading_list, similarity, titles
+from shelfwise.operators import activity, asof, editions, enrich, evaluate, features, names, quality, recommend, repair
+from shelfwise.operators import isbns, misspellings, reading_list, similarity, titles
 from shelfwise.plans import cleaning, recommendation, reports
 from shelfwise.plans.cleaning import DEFAULT_SEED, Sources
 from shelfwise.session import new_run_dir, written
@@ -168,6 +168,13 @@ def remap_isbns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.remap_values(src.ratings, src.isbn_fixes, "isbn", flag="was_fixed")
 
 
+def correct_damaged_isbns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISBNs with a typing error and the one listed ISBN that was meant, so that their
+    ratings and listings can take part in the merge."""
+    src = _src(spark, tables_dir)
+    return isbns.correct_damaged(_fixed_books(src), repair.remap_values(src.ratings, src.isbn_fixes, "isbn", flag=None))
+
+
 def apply_year_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing years overwritten from the hand-corrections table, flagged."""
     src = _src(spark, tables_dir)
@@ -239,14 +246,19 @@ def enrich_books_from_catalog(spark: SparkSession, tables_dir: str) -> DataFrame
     (flat.agg(F.count(F.lit(1)).alias("replies"),
               F.count_if((F.col("status") == 200) & ~F.col("parse_ok")).alias("unparseable"))
          .write.parquet(os.path.join(run, "parse_report")))
-    df = enrich.attach_latest_reply(_fixed_books(src), catalog.latest_replies(flat))
-    year, status = enrich.repaired_year(F.col("year"))
-    title, _ = enrich.filled_title(F.col("title"))
-    df = df.withColumns({"year": year, "year_status": status, "title": title,
-                         "publisher": enrich.filled_publisher(F.col("publisher"))})
+    df = enrich.fill_all(enrich.attach_latest_reply(_fixed_books(src), catalog.latest_replies(flat)))
     return df.select("isbn", "title", "author", "year", "year_status", "publisher", "cohort")
 
 
+def enrich_books_as_of_loading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years, titles and publishers filled from the latest catalog reply that had come when
+    each listing was loaded, so that later replies never change past results."""
+    src = _src(spark, tables_dir)
+    df = asof.attach_reply_as_of(_fixed_books(src), catalog.flatten_catalog_responses(src.catalog))
+    return enrich.fill_all(df).select("isbn", "title", "author", "year", "year_status", "publisher", "cohort",
+                                      "loaded_at", "fetched_at")
+
+
 # --- text normalisation ------------------------------------------------------
 
 def normalize_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,6 +321,14 @@ def author_match_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return books.withColumn("author", names.author_key(F.col("author")))
 
 
+def find_misspelt_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned author names that are one character apart, the rarer one first, with their
+    listings and the titles that they share."""
+    src = _src(spark, tables_dir)
+    books = titles.normalize_titles(src.books.select("author", "title"), "title", src.stop_words, src.lexicon)
+    return misspellings.misspelt_authors(names.normalize_authors(written(books, "titled-authors"), "author", src.stop_words))
+
+
 def normalize_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publisher names without notes, punctuation, plurals, numbers, trade words and single letters."""
     src, books = _books_text(spark, tables_dir, "publisher")

@@ -33,6 +33,8 @@ MAX_TOKENS = 6
 ROWS_AT_ONCE = 256
 # Tokens whose segments' features are held at once.
 TOKENS_AT_ONCE = 200
+# Tokens in a piece that the model learns from.
+LEARNED_TOKENS = 40
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -97,6 +99,11 @@ def span_features(tokens: list[str]) -> list[float]:
     ]
 
 
+def _last_best(values: np.ndarray) -> int:
+    """The last of the greatest values: of equal labels, "outside" wins."""
+    return len(values) - 1 - int(values[::-1].argmax())
+
+
 class SpanModel:
     """Weights of segment features by kind, and of one label after another.
 
@@ -144,8 +151,8 @@ class SpanModel:
                     total = before.max() + scores[at, length, label]
                     if total > value[end + 1, label]:
                         value[end + 1, label] = total
-                        back[end + 1, label] = end - length, before.argmax()
-        found, at, label = [], n, int(value[n].argmax())
+                        back[end + 1, label] = end - length, _last_best(before)
+        found, at, label = [], n, _last_best(value[n])
         while at:
             start, previous = map(int, back[at, label])
             if label < len(KINDS):
@@ -241,8 +248,14 @@ def _examples(text: str) -> Iterator[tuple[list[str], list[tuple[int, int, int]]
             if inside and inside[0] >= free and len(inside) <= MAX_TOKENS:
                 gold.append((inside[0], inside[-1], kind))
                 free = inside[-1] + 1
-        if len(run) <= 40:
-            yield [m[0] for m in run], gold
+        first = 0
+        while first < len(run):
+            last = min(first + LEARNED_TOKENS, len(run))
+            # A piece ends before a segment that it can't hold whole.
+            last = next((start for start, end, _ in gold if start < last <= end and start > first), last)
+            yield ([m[0] for m in run[first:last]],
+                   [(start - first, end - first, kind) for start, end, kind in gold if first <= start and end < last])
+            first = last
 
 
 def _loosened(tokens: list[str], gold: list[tuple[int, int, int]]) -> tuple[list[str], list[tuple[int, int, int]]]:
@@ -265,7 +278,7 @@ def _loosened(tokens: list[str], gold: list[tuple[int, int, int]]) -> tuple[list
 def learn(docs: DataFrame, sample_documents: int = 4_000, examples: int = 150) -> SpanModel:
     """Learn from at most ``examples`` stretches of about ``sample_documents`` texts."""
     share = min(sample_documents / max(docs.count(), 1), 1.0)
-    chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).select("text")
+    chosen = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -74,29 +74,37 @@ def clean_ratings(ratings: DataFrame, isbn_fixes: DataFrame) -> DataFrame:
 LOCATION_COLS = ["city", "state", "country"]
 
 
-def clean_users(users: DataFrame, country_aliases: DataFrame, seed: int = DEFAULT_SEED,
-                min_age: int = 13, max_age: int = 100) -> DataFrame:
-    """Normalise locations, map countries, drop rows without a location and
-    repair ages; missing ages get seeded draws from the surviving observed
-    ages of the same cohort."""
+# What a reader's draw of an age depends on.
+DRAW_COLS = ["user_id", "loaded_at", "city", "state", "country", "age_raw"]
+
+
+def located_users(users: DataFrame, country_aliases: DataFrame, min_age: int = 13, max_age: int = 100) -> DataFrame:
+    """Normalise locations, map countries, drop rows without a location and read ages."""
     df = nullify_tokens(users, LOCATION_COLS + ["age"])
     df = names.normalize_locations(df, LOCATION_COLS)
     df = names.standardize_countries(df, "country", country_aliases)
     df = repair.drop_missing(df, LOCATION_COLS)
-    df = df.withColumns({"age_raw": F.col("age"),
-                         "age": repair.nullify_out_of_range(repair.extract_integer(F.col("age")),
-                                                            min_age, max_age)})
-    df = repair.impute_hot_deck(df, "age", seed, ["cohort"],
-                                ["user_id", "loaded_at", "city", "state", "country", "age_raw"],
-                                flag=None)
+    return df.withColumns({"age_raw": F.col("age"),
+                           "age": repair.nullify_out_of_range(repair.extract_integer(F.col("age")),
+                                                              min_age, max_age)})
+
+
+def clean_users(users: DataFrame, country_aliases: DataFrame, seed: int = DEFAULT_SEED,
+                min_age: int = 13, max_age: int = 100) -> DataFrame:
+    """The located readers, with missing ages replaced by seeded draws from the surviving
+    observed ages of the same cohort."""
+    df = located_users(users, country_aliases, min_age, max_age)
+    df = repair.impute_hot_deck(df, "age", seed, ["cohort"], DRAW_COLS, flag=None)
     return df.select("user_id", "city", "state", "country", "age", "cohort")
 
 
 # --- books ------------------------------------------------------------------
 
-def clean_books(src: Sources, hi: int = 2024, complete_authors: bool = False) -> DataFrame:
+def clean_books(src: Sources, hi: int = 2024, complete_authors: bool = False,
+                canonical_publishers: bool = True) -> DataFrame:
     """Fix ISBNs, repair years from the catalog and hand patches, then clean
-    authors, titles and publishers. Text emptied by a step becomes NULL."""
+    authors, titles and publishers. Text emptied by a step becomes NULL. All steps look
+    at one listing alone, but for the choice of canonical publishers."""
     books = repair.remap_values(src.books, src.isbn_fixes, "isbn", flag=None)
     latest = latest_replies(flatten_catalog_responses(src.catalog))
     df = enrich.attach_latest_reply(books, latest)
@@ -119,7 +127,8 @@ def clean_books(src: Sources, hi: int = 2024, complete_authors: bool = False) ->
     df = enrich.drop_reply(df).withColumn("author", names.author_key(F.col("author")))
     df = names.normalize_publishers(df, "publisher", src.stop_words)
     df = written(df.withColumn("publisher", tx.empty_to_null(F.col("publisher"))), "named-books")
-    df = names.canonicalize_publishers(df, "publisher", "cohort", "isbn")
+    if canonical_publishers:
+        df = names.canonicalize_publishers(df, "publisher", "cohort", "isbn")
     df = titles.normalize_titles(df, "title", src.stop_words, src.lexicon)
     return df.withColumn("title", tx.empty_to_null(F.col("title"))).select(*keep)
 

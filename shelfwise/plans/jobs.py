@@ -636,5 +636,5 @@ def catalog_response_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = median[0] if median else 0
     early, late = replies.where(ts <= F.lit(cut)), replies.where(ts > F.lit(cut))
     for batch in (early, late, late):
-        upsert_replies(spark, table, batch)
+        upsert_replies(table, batch)
     return read_catalog_table(spark, table)

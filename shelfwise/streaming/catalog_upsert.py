@@ -1,123 +1,31 @@
-"""A keyed table of the latest catalog reply per ISBN, merged batch by batch.
+"""The latest catalog reply per ISBN, kept as replies arrive.
 
-The table folder holds two parts, both versioned by the batch that wrote
-them:
-
-* ``latest/v=<n>/b=<bucket>``: one row per ISBN with the winning reply after
-  batch n, for the hash buckets that batch n touched; of each bucket the newest
-  committed version counts;
-* ``seen/v=<n>/b=<bucket>``: the (isbn, fingerprint) pairs of replies first seen
-  in batch n, appended.
-
-Merging a batch flattens and fingerprints its replies, keeps per ISBN the
-greatest reply by (fetched_at, status, fingerprint), compares it with the
-stored winner, and appends the fingerprints not yet seen. Taking a maximum
-and adding to a set of fingerprints are idempotent and do not depend on
-order, so applying the same replies twice, or in another batch split, gives
-the same table. ``n_replies`` counts the distinct replies seen for an ISBN;
-it is an aggregate over the seen pairs, so no per-ISBN list is ever built.
-
-A batch is committed when ``latest/v=<n>`` has its ``_SUCCESS`` marker, and
-readers use only committed versions; a batch that failed half-way is simply
-written again under the same number.
+Each batch of replies is flattened and appended as plain Parquet. The latest reply and the
+number of distinct ones are one aggregate over all appended rows. A maximum and a distinct
+count don't change when rows come again or in another order, so replies may be applied
+twice or split into other batches.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.sources.catalog import flatten_catalog_responses
 
-# Parts of the table by a hash of the ISBN; a batch rewrites only those it touches.
-BUCKETS = 32
 FIELDS = ["parse_ok", "date_published", "title_long", "title", "publisher", "first_author"]
-OUTPUT_COLS = ["isbn", "status", "fetched_at", "parse_ok", "date_published", "title_long", "title",
-               "publisher", "first_author", "n_replies"]
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Committed versions: folders latest/v=<n> with a _SUCCESS marker."""
-    fs, p = _fs(spark, os.path.join(table_path, "latest"))
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                os.path.join(table_path, "latest", name, "_SUCCESS"))):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _bucket(isbn: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(isbn), F.lit(BUCKETS)).cast("int")
-
-
-def _current(spark: SparkSession, table_path: str, versions: list[int]) -> dict[int, str]:
-    """The newest committed folder of each bucket."""
-    found: dict[int, str] = {}
-    for version in versions:
-        fs, p = _fs(spark, os.path.join(table_path, "latest", f"v={version}"))
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("b="):
-                found[int(name[2:])] = os.path.join(table_path, "latest", f"v={version}", name)
-    return found
-
-
-def _seen(spark: SparkSession, table_path: str, upto: int) -> DataFrame:
-    return (spark.read.schema("isbn string, fp long, v int, b int").parquet(os.path.join(table_path, "seen"))
-                 .where(F.col("v") <= upto).select("isbn", "fp", "b"))
-
-
-def _flatten(replies: DataFrame) -> DataFrame:
-    fingerprinted = replies.withColumn(
-        "fp", F.xxhash64(F.col("isbn"), F.col("status"), F.col("fetched_at"), F.col("body")))
-    return flatten_catalog_responses(fingerprinted, keep=("fp",)).withColumn("b", _bucket(F.col("isbn")))
 
 
-def upsert_replies(spark: SparkSession, table_path: str, replies: DataFrame) -> int:
-    """Merge raw replies into the table; returns the new version number. Only the
-    buckets that hold one of the batch's ISBNs are read and written."""
-    versions = _versions(spark, table_path)
-    last = versions[-1] if versions else 0
-    version = last + 1
-    flat = _flatten(replies)
-    winner = F.struct(F.col("fetched_at"), F.col("status"), F.col("fp"), *[F.col(c) for c in FIELDS])
-    batch = flat.groupBy("isbn", "b").agg(F.max(winner).alias("winner"))
-    new_seen = flat.select("isbn", "fp", "b").distinct()
-    if versions:
-        touched = [r["b"] for r in flat.select("b").distinct().collect()]
-        known = _seen(spark, table_path, last).where(F.col("b").isin(touched))
-        new_seen = new_seen.join(known, ["isbn", "fp", "b"], "left_anti")
-        current = _current(spark, table_path, versions)
-        if paths := [current[b] for b in touched if b in current]:
-            old = spark.read.parquet(*paths).withColumn("b", _bucket(F.col("isbn")))
-            batch = (batch.unionByName(old.select("isbn", "b", "winner"))
-                     .groupBy("isbn", "b").agg(F.max("winner").alias("winner")))
-    for name, part in (("seen", new_seen), ("latest", batch)):
-        (part.hint("rebalance", "b").write.mode("overwrite").partitionBy("b")
-             .parquet(os.path.join(table_path, name, f"v={version}")))
-    return version
+def upsert_replies(table_path: str, replies: DataFrame) -> None:
+    """Add raw replies to the table. Rows of a batch that are equal are stored once."""
+    marked = replies.withColumn("fingerprint", F.xxhash64("isbn", "status", "fetched_at", "body"))
+    (flatten_catalog_responses(marked, keep=("fingerprint",))
+     .select("isbn", "status", "fetched_at", "fingerprint", *FIELDS).distinct().write.mode("append").parquet(table_path))
 
 
 def read_catalog_table(spark: SparkSession, table_path: str) -> DataFrame:
-    versions = _versions(spark, table_path)
-    paths = list(_current(spark, table_path, versions).values())
-    if not paths:
-        raise FileNotFoundError(f"no committed version with rows in {table_path}")
-    latest = spark.read.parquet(*paths)
-    counts = _seen(spark, table_path, versions[-1]).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_replies"))
-    return (latest.join(counts, "isbn", "left")
-                  .select("isbn", "winner.status", "winner.fetched_at", *[f"winner.{c}" for c in FIELDS],
-                          F.coalesce(F.col("n_replies"), F.lit(0)).cast("bigint").alias("n_replies"))
-                  .select(*OUTPUT_COLS))
+    """One row per ISBN: its latest reply (ties: highest status) and ``n_replies``."""
+    reply = F.struct("fetched_at", "status", "fingerprint", *FIELDS)
+    return (spark.read.parquet(table_path).groupBy("isbn", "fingerprint").agg(F.max(reply).alias("reply"))
+            .groupBy("isbn").agg(F.max("reply").alias("reply"), F.count("*").alias("n_replies"))
+            .select("isbn", "reply.status", "reply.fetched_at", *[f"reply.{c}" for c in FIELDS], "n_replies"))

@@ -76,11 +76,11 @@ REPLIES = [
 def test_catalog_table_is_idempotent_and_split_independent(spark):
     df = spark.createDataFrame(REPLIES, "isbn string, status int, body string, fetched_at timestamp")
     one = os.path.join(tempfile.mkdtemp(prefix="catalog-test-"), "t")
-    upsert_replies(spark, one, df)
+    upsert_replies(one, df)
     two = os.path.join(tempfile.mkdtemp(prefix="catalog-test-"), "t")
     late = F.col("fetched_at") > F.lit(_t(2))
     for batch in (df.where(late), df.where(~late), df.where(late), df):
-        upsert_replies(spark, two, batch)
+        upsert_replies(two, batch)
     a = sorted(map(tuple, read_catalog_table(spark, one).collect()))
     b = sorted(map(tuple, read_catalog_table(spark, two).collect()))
     assert a == b
@@ -90,12 +90,14 @@ def test_catalog_table_is_idempotent_and_split_independent(spark):
     assert got["333"]["parse_ok"] is False and got["333"]["n_replies"] == 1
 
 
-def test_a_small_batch_rewrites_only_its_bucket(spark, tmp_path):
+def test_a_small_batch_leaves_what_is_stored_alone(spark, tmp_path):
     schema = "isbn string, status int, body string, fetched_at timestamp"
     many = [(str(i), 200, f'{{"book": {{"title": "T{i}"}}}}', _t(0)) for i in range(300)]
     table = str(tmp_path / "t")
-    upsert_replies(spark, table, spark.createDataFrame(many, schema))
-    upsert_replies(spark, table, spark.createDataFrame([("7", 404, None, _t(9))], schema))
-    assert len([d for d in os.listdir(tmp_path / "t" / "latest" / "v=2") if d.startswith("b=")]) == 1
+    upsert_replies(table, spark.createDataFrame(many, schema))
+    stored = {f: os.stat(tmp_path / "t" / f).st_mtime_ns for f in os.listdir(table) if f.startswith("part-")}
+    upsert_replies(table, spark.createDataFrame([("7", 404, None, _t(9))], schema))
+    now = {f: os.stat(tmp_path / "t" / f).st_mtime_ns for f in os.listdir(table) if f.startswith("part-")}
+    assert stored.items() < now.items() and sum(spark.read.parquet(f"{table}/{f}").count() for f in now.keys() - stored) == 1
     got = {r["isbn"]: (r["status"], r["n_replies"]) for r in read_catalog_table(spark, table).collect()}
     assert len(got) == 300 and got["7"] == (404, 2) and got["8"] == (200, 1)

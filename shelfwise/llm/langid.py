@@ -40,8 +40,10 @@ class LanguageModel:
         """Mean weights of the longest known n-grams of the word."""
         padded = f"<{word}>"
         for n in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-            known = [r for i in range(len(padded) - n + 1)
-                     if (r := self.grams.get(padded[i:i + n])) is not None]
+            # The edges alone tell nothing of a word.
+            text = padded if n > 1 else word
+            known = [r for i in range(len(text) - n + 1)
+                     if (r := self.grams.get(text[i:i + n])) is not None]
             if known:
                 return self.weights[known].mean(axis=0)
         return np.zeros(len(self.languages))
@@ -117,18 +119,21 @@ class _Scorer:
                                                                     np.float32)])
         self.used = len(self.model.weights)
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
+    def __call__(self, text: str | None) -> tuple[str, float, float]:
         words = WORD.findall(text.lower()) if text else []
         if not self.model.languages or not any(c.isalpha() for w in words for c in w):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         found = list(map(self.rows.get, words))
         if None in found:
             for i, row in enumerate(found):
                 if row is None:
                     found[i] = self._add(words[i])
-        total = self.model.prior + self.weights[found].sum(axis=0, dtype=np.float64)
+        rows = self.weights[found]
+        total = self.model.prior + rows.sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        # Of one language alone, all weights are 0, and every text is as well known.
+        known = float(rows.any(axis=1).mean()) if len(self.model.languages) > 1 else 1.0
+        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum()), known
 
     def _add(self, word: str) -> int:
         if (row := self.rows.get(word)) is not None:
@@ -148,10 +153,11 @@ class _Scorer:
 
 
 def identify(docs: DataFrame, model: LanguageModel, columns: list[str] | None = None) -> DataFrame:
-    """``columns`` (by default all) of ``docs`` with ``lang_pred`` and ``score``,
-    the probability of that language."""
+    """``columns`` (by default all) of ``docs`` with ``lang_pred``, ``score``, the
+    probability of that language, and ``known``, the share of the words of which the
+    model has learned at least a character."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in (columns or docs.columns) if c not in ("lang_pred", "score")]
+    kept = [c for c in (columns or docs.columns) if c not in ("lang_pred", "score", "known")]
     source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col("text").alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +169,8 @@ def identify(docs: DataFrame, model: LanguageModel, columns: list[str] | None =
                 scorer.trim()
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array([f[0] for f in found], pa.string()),
-                     pa.array([f[1] for f in found], pa.float64())], names=[*kept, "lang_pred", "score"])
+                     pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], pa.float64())],
+                    names=[*kept, "lang_pred", "score", "known"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema[:-1])
-    return source.mapInArrow(run, f"{fields}lang_pred string, score double")
+    return source.mapInArrow(run, f"{fields}lang_pred string, score double, known double")

@@ -219,5 +219,5 @@ def keep_one(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFram
     doc_id and text one stays; other documents without words all stay."""
     placed, kept = _components(docs, size, threshold)
     keys = written(kept.select("first.key").unionByName(placed.filter("component is null").select("key")), "kept")
-    keyed = docs.withColumn("_key", _key()).join(keys.withColumnRenamed("key", "_key"), "_key", "left_semi")
-    return keyed.dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.struct("*").alias("document"), _key().alias("key")).join(keys, "key", "left_semi")
+    return keyed.dropDuplicates(["key"]).select("document.*")

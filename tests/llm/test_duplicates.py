@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from corpora import SCHEMA, documents, words
+from pyspark.sql import functions as F
 
 from shelfwise.llm import lines, minhash, repeats
 from shelfwise.operators.components import connected_components
@@ -176,3 +177,11 @@ def test_empty_tables(spark):
     assert minhash.near_duplicates(empty).count() == 0
     assert repeats.without_repeats(empty, ["doc_id"]).count() == 0
     assert lines.repeated_lines(empty).count() == 0
+
+
+def test_kept_documents_keep_all_their_columns(spark):
+    docs = documents(spark, ["one two three four five six", "one two three four five six", None])
+    docs = docs.withColumns({"_key": F.lit("mine"), "key": F.col("doc_id") + 1, "document": F.lit(0)})
+    kept = minhash.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["_key"], r["key"], r["document"]) for r in kept.collect()) == [(0, "mine", 1, 0), (2, "mine", 3, 0)]

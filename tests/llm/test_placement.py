@@ -92,3 +92,12 @@ def test_jobs_return_every_document(spark, odd_dir):
                 jobs.fingerprint_documents, jobs.near_duplicate_documents, jobs.remove_repeated_strings,
                 jobs.repeated_lines):
         assert job(spark, odd_dir).count() == n, job.__name__
+
+
+def test_unlearned_scripts_are_dropped(spark):
+    # Made-up sentences in two learned languages, and one in a script of neither.
+    english, german = "the house and the garden are old", "das haus und der garten sind alt"
+    texts = [f"{t} {i}" for i in range(20) for t in (english, german)] + ["\u0434\u043e\u043c \u0438 \u0441\u0430\u0434 \u043e\u0447\u0435\u043d\u044c " * 30]
+    docs = documents(spark, texts, lang=["en", "de"] * 20 + [None]).withColumn("known", F.lit("mine"))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(range(40))

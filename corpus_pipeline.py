@@ -15,12 +15,14 @@ from shelfwise.llm.corpus import read_corpus
 from shelfwise.session import written
 
 LEAST_SCORE = 0.5
+LEAST_KNOWN = 0.5
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
 SHARDS = 24
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as those without letters.
+    """Drop documents whose language can't be told: those without letters, and those of
+    which most words are in a script that the model hasn't learned.
 
     The model learns from the documents that have a language; if none has one,
     all documents stay.
@@ -28,7 +30,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     model = langid.learn(docs)
     if not model.languages:
         return docs
-    known = (F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= LEAST_SCORE)
+    known = (F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= LEAST_SCORE) & (
+        F.col("known") >= LEAST_KNOWN)
     rows = docs.select(F.struct("*").alias("document"), "text")
     return langid.identify(rows, model, ["document"]).filter(known).select("document.*")
 
@@ -49,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the shard of every document."""
+    """Add the shard of every document, in place of a column ``shard`` that it may have."""
     return docs.withColumn("shard", sharding.shard_for(F.col("doc_id"), [1.0] * SHARDS))
 
 

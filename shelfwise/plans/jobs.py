@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import activity, asof, editions, enrich, evaluate, features, names, quality, recommend, repair
-from shelfwise.operators import isbns, misspellings, reading_list, similarity, titles
+from shelfwise.operators import frequent, isbns, misspellings, reading_list, similarity, titles
 from shelfwise.plans import cleaning, recommendation, reports
 from shelfwise.plans.cleaning import DEFAULT_SEED, Sources
 from shelfwise.session import new_run_dir, written
@@ -124,6 +124,15 @@ def value_frequencies(spark: SparkSession, tables_dir: str, column: str = "count
     return quality.value_frequencies(tables.read_table(spark, tables_dir, "users_raw"), column)
 
 
+def frequent_values(spark: SparkSession, tables_dir: str, min_share: float = 0.01,
+                    table_names: tuple[str, ...] = ("books_raw", "users_raw", "ratings_raw")) -> DataFrame:
+    """The values that dominate each column of the raw feeds, such as placeholders and
+    defaults: those that at least ``min_share`` of a table's rows hold."""
+    parts = [frequent.frequent_values(tables.read_table(spark, tables_dir, t), min_share).select(F.lit(t).alias("table"), "*")
+             for t in table_names]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader ages (digits kept, outside 13..100 blanked) counted in fixed bins, empty bins kept."""
     users = repair.extract_age(tables.read_table(spark, tables_dir, "users_raw"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from shelfwise.operators import quality
+import random
+from collections import Counter
+
+from shelfwise.operators import frequent, quality
 
 
 def test_histogram_bins_are_half_open_except_the_last(spark):
@@ -36,3 +39,16 @@ def test_high_predictions_round_and_order(spark):
     assert got == [(6, 1), (6, 2), (3, 3), (1, 4), (2, 5), (4, 6)]
     top = [(r["isbn"], r["n_high"], r["rank"]) for r in evaluate.top_recommended_books(pred).orderBy("rank").collect()]
     assert top == [("f", 2, 1), ("a", 1, 2), ("b", 1, 3), ("c", 1, 4), ("d", 1, 5)]
+
+
+def test_no_frequent_value_is_lost(spark):
+    # Made-up values: one just frequent, one just not, many rare ones, spread over all tasks.
+    rows = [("often",)] * 20 + [("seldom",)] * 19 + [(None,)] * 161 + [(f"v{i}",) for i in range(1800)]
+    random.Random(3).shuffle(rows)
+    found = frequent.frequent_values(spark.createDataFrame(rows, "value string").repartition(13))
+    assert {tuple(r) for r in found.collect()} == {("value", "often", 20, 0.01), ("value", None, 161, 0.0805)}
+    assert frequent.frequent_values(spark.createDataFrame([], "value string")).count() == 0
+
+
+def test_trimmed_counters_keep_what_is_frequent():
+    assert frequent.trimmed(Counter("aaaabbbccd"), 2) == Counter({"a": 2, "b": 1})

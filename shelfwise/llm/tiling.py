@@ -1,10 +1,11 @@
 """Benchmark decontamination by greedy string tiling.
 
 Documents and benchmark items are sequences of words. Runs of ``TILE`` words that
-both hold, found by a running hash, are the seeds. Seeds in a row make a match, and
-the longest match whose words are still free is marked as a tile, again and again.
-A document is contaminated by an item if tiles cover enough of the item's words, in
-whatever order its passages appear.
+both hold, found by a running hash, are the seeds. Where seeds can cover enough of an
+item, the longest run of free words that both hold is marked as a tile, again and
+again. Each scan for it hashes all free runs of one length, so memory grows with the
+number of words, never with the number of matches. A document is contaminated by an
+item if tiles cover enough of the item's words, in whatever order its passages appear.
 
 The benchmark is compared block by block: each block has at most about
 ``BLOCK_BYTES`` of text and is sent to all tasks, so its size never depends on the
@@ -17,7 +18,6 @@ benchmark contaminates nothing.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,40 +25,90 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textbytes import blocks, shingles
+from shelfwise.llm.textbytes import ByteHashes, blocks, shingles
 
 TILE = 5
 COVERAGE = 0.8
 BLOCK_BYTES = 8 << 20
+# Seeds of a block of documents that are looked at together, unless one document has more.
+SEEDS_AT_ONCE = 1 << 20
 _FILTER_BITS = np.uint64(64 - 20)
 
 
-def tiles(document: np.ndarray, item: np.ndarray, tile: int = TILE) -> list[tuple[int, int, int]]:
-    """Greedy tiling of the seeds at these word numbers: (length, place in the
-    item, place in the document), longest first."""
-    order = np.lexsort((item, document - item))
-    document, item = document[order], item[order]
-    apart = np.ones(len(item) + 1, bool)
-    apart[1:-1] = (np.diff(item) != 1) | (np.diff(document) != 1)
-    edges = np.flatnonzero(apart)
-    matches = [(-(int(e - s) + tile - 1), int(item[s]), int(document[s])) for s, e in zip(edges[:-1], edges[1:])]
-    heapq.heapify(matches)
-    used_item, used_document, found = set(), set(), []
-    while matches:
-        length, i, d = heapq.heappop(matches)
-        free = [k for k in range(-length) if i + k not in used_item and d + k not in used_document]
-        if len(free) == -length:
-            found.append((-length, i, d))
-            used_item.update(range(i, i - length))
-            used_document.update(range(d, d - length))
+class _Words:
+    """A sequence of words, given by their hashes, of which some are used up."""
+
+    def __init__(self, words: np.ndarray, used: np.ndarray | None = None):
+        self.words = words
+        self.used = np.zeros(len(words), bool) if used is None else used
+        self.hashes = ByteHashes(np.arange(len(words)), words)
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs of ``length`` free words."""
+        used = np.concatenate([[0], np.cumsum(self.used)])
+        starts = np.flatnonzero(used[length:] == used[:-length])
+        return starts, self.hashes.windows(length)[starts]
+
+
+def _shared(item: _Words, document: _Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the document's free runs that the item has too."""
+    wanted = np.unique(item.runs(length)[1])
+    starts, hashes = document.runs(length)
+    if not len(wanted):
+        return starts[:0], hashes[:0]
+    held = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+    return starts[held], hashes[held]
+
+
+def _mark(item: _Words, document: _Words, length: int) -> Iterator[tuple[int, int]]:
+    """Use up equal runs of this length, first places first, until none is left."""
+    starts, hashes = _shared(item, document, length)
+    order = np.argsort(hashes, kind="stable")
+    starts, hashes = starts[order], hashes[order]
+    free = np.ones(len(document.words), bool)
+    places, wanted = item.runs(length)
+    lefts, rights = (np.searchsorted(hashes, wanted, side) for side in ("left", "right"))
+    open_starts = {}
+    for i, left, right in zip(places.tolist(), lefts.tolist(), rights.tolist()):
+        if left == right or item.used[i:i + length].any():
             continue
-        # What an earlier tile left of this match waits for its turn.
-        start = 0
-        for k in range(1, len(free) + 1):
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - start >= tile:
-                    heapq.heappush(matches, (start - k, i + free[start], d + free[start]))
-                start = k
+        group = open_starts.get(left, starts[left:right])
+        group = open_starts[left] = group[free[group]]
+        # Long runs of a few words can have equal hashes without being equal.
+        if len(group) and np.array_equal(item.words[i:i + length], document.words[group[0]:group[0] + length]):
+            d = int(group[0])
+            item.used[i:i + length] = document.used[d:d + length] = True
+            free[max(d - length + 1, 0):d + length] = False
+            yield i, d
+
+
+def tiles(document: np.ndarray, item: np.ndarray, tile: int = TILE) -> list[tuple[int, int, int]]:
+    """Greedy tiling of two sequences of word hashes: (length, place in the item,
+    place in the document), longest first, then by place."""
+    theirs = _Words(item)
+    # Only words in a shared run of ``tile`` words can be in a tile. One used word after
+    # each stretch of them keeps the stretches apart.
+    starts = _shared(theirs, _Words(document), tile)[0]
+    steps = np.zeros(len(document) + 1, np.int64)
+    steps[starts] += 1
+    steps[starts + tile] -= 1
+    inside = np.cumsum(steps[:-1]) > 0
+    kept = np.flatnonzero(inside | np.concatenate([[False], inside[:-1]]))
+    ours = _Words(document[kept], ~inside[kept])
+    found, most = [], min(len(item), len(kept))
+    while most >= tile:
+        # Two sequences that share a run share all shorter ones too.
+        none, length = most + 1, tile - 1
+        while none - length > 1:
+            middle = (none + length) // 2
+            if len(_shared(theirs, ours, middle)[0]):
+                length = middle
+            else:
+                none = middle
+        if length < tile:
+            break
+        found += [(length, i, int(kept[d])) for i, d in _mark(theirs, ours, length)]
+        most = min(length - 1, np.count_nonzero(~theirs.used))
     return found
 
 
@@ -70,45 +120,60 @@ class Items:
         hashes, owners, places, self.words = [], [], [], []
         for block in blocks(pa.array([t for _, t in items], pa.string())):
             found, first = shingles(block, TILE)
+            words, start = shingles(block, 1)
             for row in range(block.rows):
-                words = len(block.data[block.offsets[row]:block.offsets[row + 1]].tobytes().split())
-                self.words.append(words)
-                if words >= TILE:
+                self.words.append(words[start[row]:start[row + 1]])
+                if len(self.words[-1]) >= TILE:
                     hashes.append(found[first[row]:first[row + 1]])
                     owners.append(np.full(len(hashes[-1]), block.first_row + row))
                     places.append(np.arange(len(hashes[-1])))
         every = np.concatenate([*hashes, np.zeros(0, np.uint64)])
         order = np.argsort(every, kind="stable")
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
         self.hashes = every[order]
         self.owners = np.concatenate([*owners, np.zeros(0, np.int64)])[order]
         self.places = np.concatenate([*places, np.zeros(0, np.int64)])[order]
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.hashes >> _FILTER_BITS).astype(np.int64)] = True
 
+    def _seeded(self, found: np.ndarray, first: np.ndarray, coverage: float) -> Iterator[tuple[int, int]]:
+        """Rows and items whose common seeds, each counted once, cover enough of the item."""
+        at = np.flatnonzero(self.filter[(found >> _FILTER_BITS).astype(np.int64)])
+        left = np.searchsorted(self.hashes, found[at], "left")
+        hits = np.searchsorted(self.hashes, found[at], "right") - left
+        at, left, hits = at[hits > 0], left[hits > 0], hits[hits > 0]
+        row = np.searchsorted(first, at, "right") - 1
+        _, once = np.unique(row * (len(self.hashes) + 1) + left, return_index=True)
+        row, left, hits = row[once], left[once], hits[once]
+        total = np.concatenate([[0], np.cumsum(hits)])
+        ends = np.flatnonzero(np.diff(row, append=-1)) + 1
+        start = 0
+        while start < len(row):
+            fit = ends[(ends > start) & (total[ends] <= total[start] + SEEDS_AT_ONCE)]
+            stop = int(fit[-1] if len(fit) else ends[ends > start][0])
+            n = hits[start:stop]
+            seed = np.repeat(left[start:stop] - total[start:stop], n) + np.arange(total[start], total[stop])
+            rows, owner, place = np.repeat(row[start:stop], n), self.owners[seed], self.places[seed]
+            order = np.lexsort((place, owner, rows))
+            rows, owner, place = rows[order], owner[order], place[order]
+            fresh = np.concatenate([[True], (np.diff(rows) != 0) | (np.diff(owner) != 0)])
+            covers = np.where(fresh, TILE, np.minimum(np.diff(place, prepend=0), TILE))
+            pair = np.flatnonzero(fresh)
+            enough = np.add.reduceat(covers, pair) / self.lengths[owner[pair]] >= coverage
+            yield from zip(rows[pair[enough]].tolist(), owner[pair[enough]].tolist())
+            start = stop
+
     def matches(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, int]]:
         """Row, place of the item, share of its words covered, and number of tiles."""
         for block in blocks(texts):
-            found, first = shingles(block, TILE)
-            at = np.flatnonzero(self.filter[(found >> _FILTER_BITS).astype(np.int64)])
-            left = np.searchsorted(self.hashes, found[at], "left")
-            hits = np.searchsorted(self.hashes, found[at], "right") - left
-            seed = np.repeat(left, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
-            at = np.repeat(at, hits)
-            row = np.searchsorted(first, at, "right") - 1
-            owner, place = self.owners[seed], self.places[seed]
-            order = np.lexsort((owner, row))
-            row, owner, place, at = row[order], owner[order], place[order], at[order]
-            edges = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(owner) != 0), [True]])
-                                   ) if len(row) else []
-            for s, e in zip(edges[:-1], edges[1:]):
-                words = self.words[owner[s]]
-                # Each seed adds TILE words at most.
-                if (e - s) * TILE < coverage * words:
-                    continue
-                marked = tiles(at[s:e] - first[row[s]], place[s:e])
-                covered = sum(t[0] for t in marked) / words
+            words = None
+            for row, owner in self._seeded(*shingles(block, TILE), coverage):
+                if words is None:
+                    words, start = shingles(block, 1)
+                marked = tiles(words[start[row]:start[row + 1]], self.words[owner])
+                covered = sum(t[0] for t in marked) / len(self.words[owner])
                 if covered >= coverage:
-                    yield block.first_row + int(row[s]), int(owner[s]), covered, len(marked)
+                    yield block.first_row + row, owner, covered, len(marked)
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:

@@ -99,10 +99,8 @@ def read_exported(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, EXPORT_SCHEMA, null_tokens=[])
 
 
-def compare_methods(predictions: dict[str, DataFrame], history: DataFrame) -> DataFrame:
-    """Per prediction method, and for the reader's mean history rating (``reader_mean``), the
-    scored targets and their mean absolute error, over all it predicts and over the
-    targets that every method predicts."""
+def _by_method(predictions: dict[str, DataFrame], history: DataFrame) -> tuple[DataFrame, list[str], F.Column]:
+    """The rated targets with one column per method, these columns, and whether all are present."""
     first, *others = predictions
     means = history.groupBy("user_id").agg(F.avg("rating").alias("reader_mean"))
     # Predictions depend on reader and title, so a repeated target has one for all its rows.
@@ -117,6 +115,21 @@ def compare_methods(predictions: dict[str, DataFrame], history: DataFrame) -> Da
     common = F.lit(True)
     for name in methods:
         common = common & F.col(name).isNotNull()
+    return table, methods, common
+
+
+def common_errors(predictions: dict[str, DataFrame], history: DataFrame) -> DataFrame:
+    """The error of each method, and of the reader's mean history rating (``reader_mean``), at
+    every target that all of them predict."""
+    table, methods, common = _by_method(predictions, history)
+    return table.where(common).select(*[F.abs(F.col("rating") - F.col(name)).alias(name) for name in methods])
+
+
+def compare_methods(predictions: dict[str, DataFrame], history: DataFrame) -> DataFrame:
+    """Per prediction method, and for the reader's mean history rating (``reader_mean``), the
+    scored targets and their mean absolute error, over all it predicts and over the
+    targets that every method predicts."""
+    table, methods, common = _by_method(predictions, history)
     error = {name: F.abs(F.col("rating") - F.col(name)) for name in methods}
     wide = table.agg(F.count_if(common).alias("n_common"), *[
         agg for name in methods for agg in (

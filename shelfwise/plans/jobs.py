@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import activity, asof, editions, enrich, evaluate, features, names, quality, recommend, repair
-from shelfwise.operators import frequent, isbns, misspellings, reading_list, similarity, titles
+from shelfwise.operators import frequent, intervals, isbns, lookups, misspellings, reading_list, similarity, titles
 from shelfwise.plans import cleaning, recommendation, reports
 from shelfwise.plans.cleaning import DEFAULT_SEED, Sources
 from shelfwise.session import new_run_dir, written
@@ -268,6 +268,14 @@ def enrich_books_as_of_loading(spark: SparkSession, tables_dir: str) -> DataFram
                                       "loaded_at", "fetched_at")
 
 
+def plan_catalog_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The books that still need a catalog lookup, since they lack a year, title or publisher
+    and were never asked for or got no answer; most-rated first."""
+    src = _src(spark, tables_dir)
+    ratings = repair.remap_values(src.ratings.select("isbn"), src.isbn_fixes, "isbn", flag=None)
+    return lookups.plan_lookups(_fixed_books(src), ratings, _latest(src), src.year_patches)
+
+
 # --- text normalisation ------------------------------------------------------
 
 def normalize_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -564,12 +572,20 @@ def predict_ratings_sampled(spark: SparkSession, tables_dir: str, seed: int = DE
     return recommend.predict_ratings(recommendation.sampled_inputs(merged, seed))
 
 
+def _predictions_by_method(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    inputs = recommendation.inputs_from_merged(merged_table(spark, tables_dir))
+    return {m: written(recommend.predict_ratings(inputs, metric=m), m) for m in ("cosine", "euclidean")}, inputs.history
+
+
 def compare_prediction_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of cosine and Euclidean predictions and of plain reader means on the same new ratings."""
-    merged = merged_table(spark, tables_dir)
-    inputs = recommendation.inputs_from_merged(merged)
-    return evaluate.compare_methods(
-        {m: written(recommend.predict_ratings(inputs, metric=m), m) for m in ("cosine", "euclidean")}, inputs.history)
+    return evaluate.compare_methods(*_predictions_by_method(spark, tables_dir))
+
+
+def prediction_error_interval(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The error of each prediction method and its gain over plain reader means, each with the
+    interval in which it could lie by chance."""
+    return intervals.error_intervals(evaluate.common_errors(*_predictions_by_method(spark, tables_dir)), "reader_mean", seed)
 
 
 def recommend_books_to_readers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -99,8 +99,9 @@ def test_stretches_give_the_result_of_the_whole_text():
     (f"<table><tr><td>{'x' * 60}<td>1<tr><td>y<td>2</table>", f"{'x' * 60}  1\ny{' ' * 61}2"),
     (f"<table><tr><td colspan=300>w<td>z<tr>{'<td>a' * 300}<td>b</table>",
      f"w{' ' * 899}z\n{'a  ' * 300}b"),
-    # Aligned, this one would be 2,000 lines of 20,000 spaces.
-    (f"<table><tr><td>{'x' * 20_000}<td>1{'<tr><td>y<td>2' * 2000}</table>", f"{'x' * 20_000}\n1{chr(10)}{chr(10).join(['y', '2'] * 2000)}"),
+    # The layout is the same for few rows and for many, and gaps are never wider than 1,000.
+    *[(f"<table><tr><td>{'x' * 20_000}<td>1{'<tr><td>y<td>2' * n}</table>",
+       "\n".join([f"{'x' * 20_000}  1", *[f"y{' ' * 1000}2"] * n])) for n in (1, 2000)],
     ("<table><tr><td><p>a<p>b<td>c</table>", "a\n\nb\nc"), ("", ""), ("<!-- open", ""), ("<p", ""),
     ("<head><title>T</title><p>Hello", "Hello"), ("<html><head>\n<meta name=a><style>b</style>\nHello <i>you</i>", "Hello you"),
     ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> holds", "so x=1 holds"),

@@ -31,3 +31,11 @@ def test_only_the_best_matches_leave_the_search(spark, monkeypatch, cell):
         dots = [(-round(sum(w * weights[other].get(term, 0.0) for term, w in weights[title].items()), 9), other) for other in titles]
         got = sorted((-round(r["score"], 9), r["found"]) for r in found if r["title"] == title)
         assert got[:3] == sorted(dots)[:3]
+
+
+def test_large_searches_move_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(matches, "FEW", 10)
+    asked, offered = spark.range(400).withColumn("reader", F.lit(1)), spark.range(1600).withColumn("reader", F.lit(1))
+    for keys in (["reader"], []):
+        rows, columns = matches.grid(asked, offered, keys).select("_rows", "_columns").first()
+        assert rows * columns >= 32 and 1600 * rows + 400 * columns <= 5 * (400 + 1600)

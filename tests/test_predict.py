@@ -123,3 +123,11 @@ def test_recommend_from_cohort_tables(spark, tiny_merged):
     assert sorted(map(tuple, full), key=str) == sorted(map(tuple, direct), key=str)
     sampled = recommendation.recommend_from_cohorts(old, new, n_old=200, n_new=30, seed=3).collect()
     assert len(sampled) <= 30
+
+
+def test_only_the_history_of_readers_with_targets_is_kept(spark):
+    hist, tgt = spark.createDataFrame(HISTORY, COLS), spark.createDataFrame(TARGETS[:3], COLS)
+    inp = recommend.Inputs(targets=tgt, history=hist, corpus=hist.select("isbn", "title"))
+    means = {(r["user_id"], r["isbn"]): r["mean"] for r in recommend.prepare(inp).history.collect()}
+    # A book's mean counts the ratings of all readers.
+    assert {user for user, _ in means} == {10} and means[10, "111"] == 6.5

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import features, matches
+from shelfwise.operators import features, matches, similarity
 
 
 @pytest.mark.parametrize("cell", [10, 100_000])
@@ -39,3 +39,10 @@ def test_large_searches_move_few_rows(spark, monkeypatch):
     for keys in (["reader"], []):
         rows, columns = matches.grid(asked, offered, keys).select("_rows", "_columns").first()
         assert rows * columns >= 32 and 1600 * rows + 400 * columns <= 5 * (400 + 1600)
+
+
+def test_book_pairs_are_not_moved_once_found(spark):
+    docs = spark.createDataFrame([("1", "blue sky", 1), ("2", "sky", 1)], "isbn string, title string, m long")
+    pairs = similarity.book_pairs(docs, docs, features.title_vectors(docs))
+    above, found, _ = pairs._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
+    assert found and "Exchange" not in above and pairs.count() == 4

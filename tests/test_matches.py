@@ -46,3 +46,12 @@ def test_book_pairs_are_not_moved_once_found(spark):
     pairs = similarity.book_pairs(docs, docs, features.title_vectors(docs))
     above, found, _ = pairs._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
     assert found and "Exchange" not in above and pairs.count() == 4
+
+
+def test_pairs_of_an_active_reader_are_dealt_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(matches, "EVERY", 10)
+    asked, offered = spark.range(300).withColumn("reader", F.lit(1)), spark.range(500).withColumn("reader", F.lit(1))
+    left, right = matches.sides(asked, offered, ["reader"], F.struct("id"), F.struct("id"), every=True)
+    pairs = left.select("cell", F.col("id").alias("a")).join(right.select("cell", F.col("id").alias("b")), "cell")
+    assert pairs.select("a", "b").distinct().count() == pairs.count() == 300 * 500
+    assert pairs.groupBy("cell").count().agg(F.max("count")).first()[0] < 10 * 10 * 10

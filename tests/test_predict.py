@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from shelfwise.operators import recommend
+from shelfwise.operators import matches, recommend
 from shelfwise.plans import jobs, recommendation
 
 import brute
@@ -131,3 +131,28 @@ def test_only_the_history_of_readers_with_targets_is_kept(spark):
     means = {(r["user_id"], r["isbn"]): r["mean"] for r in recommend.prepare(inp).history.collect()}
     # A book's mean counts the ratings of all readers.
     assert {user for user, _ in means} == {10} and means[10, "111"] == 6.5
+
+
+def _built_inputs(spark):
+    hist, tgt = spark.createDataFrame(HISTORY, COLS), spark.createDataFrame(TARGETS, COLS)
+    return recommend.Inputs(targets=tgt, history=hist, corpus=hist.select("isbn", "title").unionByName(tgt.select("isbn", "title")))
+
+
+@pytest.mark.parametrize("side", [1, 4_000])
+def test_euclidean_pairs_match_rules_and_are_not_moved(spark, monkeypatch, side):
+    monkeypatch.setattr(matches, "EVERY", side)
+    # One more title of a rated book and of a target: the most similar titles count.
+    monkeypatch.setitem(globals(), "HISTORY", [*HISTORY, (1, 10, "111", "dog tale", 8)])
+    monkeypatch.setitem(globals(), "TARGETS", [*TARGETS, (101, 10, "901", "tale", 5)])
+    pairs = recommend.euclidean_pairs(_built_inputs(spark))
+    above, found, _ = pairs._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
+    assert found and "Exchange" not in above
+    h, t = _rows(HISTORY), _rows(TARGETS)
+    vec, want = brute.vectors(h + t), {}
+    for target in brute.titled(t):
+        for isbn in {r["isbn"] for r in h if r["user_id"] == target["user_id"]}:
+            near = [brute.euclid(vec[target["title"]], vec[r["title"]]) for r in brute.titled(h + t) if r["isbn"] == isbn]
+            key = target["rating_id"], isbn
+            want[key] = max([*near, want.get(key) or 0.0]) if near else None
+    got = {(r["rating_id"], r["candidate_isbn"]): r["similarity"] for r in pairs.collect()}
+    assert pairs.count() == len(got) and got == {k: v and pytest.approx(v, abs=1e-8) for k, v in want.items()}

@@ -156,3 +156,9 @@ def test_euclidean_pairs_match_rules_and_are_not_moved(spark, monkeypatch, side)
             want[key] = max([*near, want.get(key) or 0.0]) if near else None
     got = {(r["rating_id"], r["candidate_isbn"]): r["similarity"] for r in pairs.collect()}
     assert pairs.count() == len(got) and got == {k: v and pytest.approx(v, abs=1e-8) for k, v in want.items()}
+
+
+def test_history_candidates_are_paired_last(spark):
+    plan = recommend.history_candidates(_built_inputs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "user_id" in last_join

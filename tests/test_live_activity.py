@@ -8,6 +8,7 @@ import random
 
 from shelfwise.operators.activity import activity_distribution
 from shelfwise.sources.tables import RATINGS_RAW
+from shelfwise.streaming import live_activity
 from shelfwise.streaming.live_activity import follow_activity, read_activity
 
 T0 = dt.datetime(2024, 1, 1)
@@ -33,3 +34,15 @@ def test_current_after_every_batch_and_restart(spark, tmp_path):
     assert _rows(read_activity(spark, table)) == _rows(want)
     follow_activity(spark, feed, table + "-2", checkpoint + "-2", files_at_once=1)
     assert _rows(read_activity(spark, table + "-2")) == _rows(want)
+
+
+def test_readers_are_counted_in_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_activity, "BUCKETS", 2)
+    # Made-up ratings of 40 readers; some have no reader.
+    events = [(i, None if i % 9 == 0 else i % 40, "b", "7", "old", T0, T0) for i in range(200)]
+    feed, table, checkpoint = (str(tmp_path / n) for n in ("feed", "table", "checkpoint"))
+    for start, end in [(0, 70), (70, 200)]:
+        spark.createDataFrame(events[start:end], RATINGS_RAW).write.mode("append").parquet(feed)
+        follow_activity(spark, feed, table, checkpoint)
+        assert _rows(read_activity(spark, table)) == _rows(activity_distribution(spark.createDataFrame(events[:end], RATINGS_RAW)))
+    assert spark.read.format("statestore").load(checkpoint).count() == 3

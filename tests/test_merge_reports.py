@@ -24,6 +24,21 @@ def test_reconciled_rows_add_up(spark, tiny_dir):
     assert sum(r["n_merged"] - 1 for r in rows) == c.merged.count() - c.ratings.count()
 
 
+def test_merged_ratings_are_never_sorted(spark, tiny_dir, tmp_path):
+    c = jobs.cleaned_tables(spark, tiny_dir)
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        raw = spark.read.parquet(f"{tiny_dir}/users_raw.parquet")
+        for df in (cleaning.merge_cohort(c.ratings, c.books, c.users), cleaning.reconcile_merge(c.ratings, c.books, c.users, raw)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
+    written = cleaning.write_merged(c.ratings, c.books, c.users, str(tmp_path / "merged"))
+    assert written.exceptAll(c.merged).isEmpty() and written.count() == c.merged.count() > 0
+
+
 def test_editions_are_linked_in_chains(spark):
     books = spark.createDataFrame([
         ("4", "t", "a"), ("3", "t", "a"), ("3", "u", "a"), ("2", "u", "a"), ("1", "u", "b"), ("9", None, "a"),

@@ -41,6 +41,13 @@ def test_large_searches_move_few_rows(spark, monkeypatch):
         assert rows * columns >= 32 and 1600 * rows + 400 * columns <= 5 * (400 + 1600)
 
 
+def test_only_the_largest_searches_are_split(spark, monkeypatch):
+    monkeypatch.setattr(matches, "FEW", 1)
+    titles = spark.range(6400).select(F.when(F.col("id") < 400, 0).otherwise(F.col("id") % 150 + 1).alias("reader"))
+    cells = {r["reader"]: r["_rows"] * r["_columns"] for r in matches.grid(titles, titles, ["reader"]).collect()}
+    assert cells.pop(0) > 1 and len(cells) == 150 and set(cells.values()) == {1}
+
+
 def test_book_pairs_are_not_moved_once_found(spark):
     docs = spark.createDataFrame([("1", "blue sky", 1), ("2", "sky", 1)], "isbn string, title string, m long")
     pairs = similarity.book_pairs(docs, docs, features.title_vectors(docs))
